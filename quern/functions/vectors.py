@@ -8,6 +8,7 @@ the boundary with an estimator.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -18,8 +19,13 @@ from quern.functions.text import col_of
 
 
 def weights_literal(weights: Sequence[float]) -> Column:
-    """A weight vector as an ``array<double>`` literal shipped with the plan."""
-    return F.array(*[F.lit(float(w)) for w in weights]).cast("array<double>")
+    """A weight vector as one ``array<double>`` constant shipped with the plan.
+
+    It is written as JSON text and decoded by a foldable expression, so the
+    optimizer turns it into a single literal however wide the vector is.
+    """
+    text = json.dumps([float(w) for w in weights])
+    return F.from_json(F.lit(text), "array<double>")
 
 
 def dense_dot(features: Column | str, weights: Sequence[float]) -> Column:
