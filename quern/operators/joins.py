@@ -29,9 +29,9 @@ def attach_small(
     rows = small.limit(max_rows + 1).collect()
     if len(rows) <= max_rows:
         spark = big.sparkSession
-        local = spark.createDataFrame(rows, schema=small.schema)
-        return big.join(F.broadcast(local), list(on), how)
-    return big.join(small, list(on), how)
+        local = F.broadcast(spark.createDataFrame(rows, schema=small.schema))
+        return big.join(local, list(on), how) if on else big.crossJoin(local)
+    return big.join(small, list(on), how) if on else big.crossJoin(small)
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:

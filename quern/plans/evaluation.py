@@ -117,3 +117,10 @@ auc AS ({MODEL_AUC_SQL})
 SELECT base.model, n, accuracy, mse, auc.auc, n_scored_twice
 FROM base LEFT JOIN auc ON base.model = auc.model
 """
+
+MODEL_STREAM_METRICS_SQL = """
+SELECT model, CAST(count(*) AS BIGINT) AS n,
+       avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS accuracy,
+       avg((label - prediction) * (label - prediction)) AS mse
+FROM scored_examples GROUP BY model
+"""
