@@ -73,8 +73,9 @@ def to_double(c: Column | str) -> Column:
 def is_int32(c: Column | str) -> Column:
     """True for an optional sign and ASCII digits only, within the 32-bit range."""
     c = col_of(c)
-    as_long = try_cast(c, "bigint")
-    return c.rlike(INT_RE) & as_long.between(INT_MIN, INT_MAX)
+    # Cast only text the pattern accepted: a failing cast is far slower than a regex.
+    as_long = F.when(c.rlike(INT_RE), c.cast("bigint"))
+    return F.coalesce(as_long.between(INT_MIN, INT_MAX), F.lit(False))
 
 
 def dataset_of(path: Column | str) -> Column:
@@ -84,8 +85,8 @@ def dataset_of(path: Column | str) -> Column:
 
 def extension_of(path: Column | str) -> Column:
     """The lower-cased text after the last '.' of the file name."""
-    name = F.substring_index(col_of(path), "/", -1)
-    return F.when(name.contains("."), F.lower(F.substring_index(name, ".", -1)))
+    ext = F.regexp_extract(col_of(path), r"\.([^./]*)\z", 1)
+    return F.when(ext != "", F.lower(ext))
 
 
 def try_cast(c: Column | str, type_name: str) -> Column:

@@ -184,3 +184,21 @@ EXAMPLE_INGEST_JOB_SQL = f"""
 SELECT regexp_extract(path, '^(.*/)', 1) AS dataset, path, line_no, label, size, indices, "values"
 FROM ({parsing.PARSE_LIBSVM_LINES_SQL}) p
 """
+
+
+def recommend_from_files(
+    spark: SparkSession,
+    path: str,
+    result_path: str,
+    n: int = 10,
+    rank: int = 10,
+    iterations: int = 10,
+    delimiter: str | None = None,
+    quarantine_path: str | None = None,
+) -> DataFrame:
+    """The recommendation job over rating text files under ``path``."""
+    from quern.sources.tables import read_text_lines
+
+    return recommend_run(
+        spark, read_text_lines(spark, path), result_path, n, rank, iterations, delimiter, quarantine_path=quarantine_path
+    )

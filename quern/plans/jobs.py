@@ -308,3 +308,90 @@ def linear_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_profile_run(spark, read_table(spark, data_dir, "log_lines").select("value"))
+
+
+# Entry points over raw text files, as a job server would call them.
+
+
+def _lines_or_none(spark: SparkSession, path: str | None) -> DataFrame | None:
+    from quern.sources.tables import read_text_lines
+
+    return read_text_lines(spark, path) if path else None
+
+
+def tree_classifier_from_files(
+    spark: SparkSession,
+    train_path: str,
+    predict_path: str | None,
+    model_path: str | None,
+    result_path: str | None,
+    num_classes: int = 3,
+    impurity: str = "gini",
+    max_depth: int = 5,
+    max_bins: int = 32,
+    delimiter: str = ",",
+    num_trees: int | None = None,
+    feature_subset_strategy: str = "auto",
+) -> DataFrame:
+    """Tree (or, with ``num_trees``, forest) job on label-last text files."""
+    from quern.sources.tables import read_text_lines
+
+    forest = {"num_trees": num_trees, "feature_subset_strategy": feature_subset_strategy} if num_trees else None
+    return tree_classifier_run(
+        spark, read_text_lines(spark, train_path), _lines_or_none(spark, predict_path), model_path, result_path,
+        num_classes, impurity, max_depth, max_bins, delimiter, forest=forest,
+    )
+
+
+def svm_from_files(
+    spark: SparkSession, train_path: str, predict_path: str | None, model_path: str | None, result_path: str | None,
+    iterations: int = 100, label_offset: float = 0.0,
+) -> DataFrame:
+    from quern.sources.tables import read_text_lines
+
+    return svm_run(
+        spark, read_text_lines(spark, train_path), _lines_or_none(spark, predict_path), model_path, result_path,
+        iterations=iterations, label_offset=label_offset,
+    )
+
+
+def logistic_from_files(
+    spark: SparkSession, train_path: str, predict_path: str | None, model_path: str | None, result_path: str | None,
+    num_classes: int = 2, iterations: int = 100,
+) -> DataFrame:
+    from quern.sources.tables import read_text_lines
+
+    return logistic_run(
+        spark, read_text_lines(spark, train_path), _lines_or_none(spark, predict_path), model_path, result_path,
+        num_classes=num_classes, iterations=iterations,
+    )
+
+
+def tree_regressor_from_files(
+    spark: SparkSession, train_path: str, predict_path: str | None, model_path: str | None, result_path: str | None,
+    max_depth: int = 5, max_bins: int = 32,
+) -> DataFrame:
+    from quern.sources.tables import read_text_lines
+
+    return tree_regressor_run(
+        spark, read_text_lines(spark, train_path), _lines_or_none(spark, predict_path), model_path, result_path,
+        max_depth=max_depth, max_bins=max_bins,
+    )
+
+
+def linear_regression_from_files(
+    spark: SparkSession, train_path: str, predict_path: str | None, model_path: str | None, result_path: str | None,
+    iterations: int = 100, delimiter: str = ",", step_size: float = 1.0,
+) -> DataFrame:
+    from quern.sources.tables import read_text_lines
+
+    return linear_regression_run(
+        spark, read_text_lines(spark, train_path), _lines_or_none(spark, predict_path), model_path, result_path,
+        iterations=iterations, step_size=step_size, delimiter=delimiter,
+    )
+
+
+def line_profile_from_files(spark: SparkSession, path: str) -> DataFrame:
+    from quern.sources.tables import read_text_lines
+
+    return line_profile_run(spark, read_text_lines(spark, path).select("value"))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quern.functions.text import (
-    extension_of,
     is_decimal,
     is_int32,
     java_trim,
@@ -49,10 +48,10 @@ def classify_rating_lines(lines: DataFrame, delimiter: str | None = None) -> Dat
     if delimiter is not None:
         fields = split_fields(text, delimiter)
     else:
-        ext = extension_of("path")
+        name = F.lower(F.col("path"))
         fields = F.lit(None).cast("array<string>")
         for extension, regex in reversed(list(DELIMITERS.items())):
-            fields = F.when(ext == extension, split_fields(text, regex)).otherwise(fields)
+            fields = F.when(name.endswith("." + extension), split_fields(text, regex)).otherwise(fields)
     df = lines.withColumn("_fields", fields)
     f1, f2, f3 = (F.get(F.col("_fields"), i) for i in range(3))
     rating = _rating_value(f3)
