@@ -92,3 +92,11 @@ def extension_of(path: Column | str) -> Column:
 def try_cast(c: Column | str, type_name: str) -> Column:
     """Cast that yields null instead of failing, in any ANSI setting."""
     return col_of(c).try_cast(type_name)
+
+
+def fail_unless(df, ok: Column, message: Column):
+    """Rows of ``df``, failing the query on the first row where ``ok`` is not true.
+
+    The check is a filter, so projections that drop columns cannot prune it away.
+    """
+    return df.filter(F.when(F.coalesce(ok, F.lit(False)), F.lit(True)).otherwise(F.raise_error(message)))

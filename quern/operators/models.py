@@ -17,6 +17,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quern.functions.text import fail_unless
 from quern.functions.vectors import sparse_to_dense, to_ml_vector
 
 
@@ -37,13 +38,9 @@ def with_class_labels(df: DataFrame, num_classes: int) -> DataFrame:
     """Check labels are whole classes in [0, num_classes) and record the class count as metadata."""
     y = F.col("label")
     ok = (y >= 0) & (y < num_classes) & (y == F.floor(y))
-    checked = F.when(ok, y).otherwise(
-        F.raise_error(
-            F.concat(F.lit(f"class label outside 0..{num_classes - 1}: "), y.cast("string"))
-        ).cast("double")
-    )
+    checked = fail_unless(df, ok, F.concat(F.lit(f"class label outside 0..{num_classes - 1}: "), y.cast("string")))
     meta = {"ml_attr": {"type": "nominal", "num_vals": int(num_classes), "name": "label"}}
-    return df.withColumn("label", checked.alias("label", metadata=meta))
+    return checked.withColumn("label", y.alias("label", metadata=meta))
 
 
 def train_tree_classifier(

@@ -8,6 +8,7 @@ after a crash, leaves the tables unchanged (see ``sinks.commit_log``).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +30,17 @@ def load_rating_files(spark: SparkSession, lines: DataFrame, target_root: str, d
     """Load rating lines of files not yet committed into ``ratings`` and ``quarantine``."""
     log = CommitLog(spark, target_root)
     fresh = distinct_lines(log.unloaded(lines.select("path", "line_no", "value"), ["path"]))
-    classified = ratings.classify_rating_lines(fresh, delimiter)
-    batch = log.new_batch()
-    log.write(RATINGS, batch, classified.filter(F.col("reason").isNull()).select(*ratings.RATING_COLUMNS))
-    log.write(QUARANTINE, batch, classified.filter(F.col("reason").isNotNull()).select("path", "line_no", "value", "reason"))
-    log.commit(batch, fresh.select("path").distinct())
+    # Parsed once; the three outputs read the persisted batch.
+    classified = ratings.classify_rating_lines(fresh, delimiter).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        batch = log.new_batch()
+        log.write(RATINGS, batch, classified.filter(F.col("reason").isNull()).select(*ratings.RATING_COLUMNS))
+        log.write(
+            QUARANTINE, batch, classified.filter(F.col("reason").isNotNull()).select("path", "line_no", "value", "reason")
+        )
+        log.commit(batch, classified.select("path").distinct())
+    finally:
+        classified.unpersist()
 
 
 def read_loaded(spark: SparkSession, target_root: str, table: str, schema: str) -> DataFrame:
@@ -68,11 +75,13 @@ def load_example_files(spark: SparkSession, tables: dict[str, DataFrame], target
     batch = log.new_batch()
     keys = []
     rejects = []
+    cached = []
     for source, lines in tables.items():
         fresh = distinct_lines(
             log.unloaded(lines.select("path", "line_no", "value").withColumn("source", F.lit(source)), ["source", "path"])
             .drop("source")
-        )
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(fresh)
         keys.append(fresh.select(F.lit(source).alias("source"), "path").distinct())
         with_ds = fresh.withColumn("dataset", dataset_of("path"))
         if source == "labelled_lines":
@@ -103,6 +112,8 @@ def load_example_files(spark: SparkSession, tables: dict[str, DataFrame], target
     for k in keys[1:]:
         all_keys = all_keys.unionByName(k)
     log.commit(batch, all_keys)
+    for df in cached:
+        df.unpersist()
 
 
 def read_libsvm_examples(spark: SparkSession, target_root: str) -> DataFrame:
@@ -144,12 +155,17 @@ def recommend_run(
     as text (user 10 before user 2).
     """
     classified = ratings.classify_rating_lines(lines, delimiter)
+    if quarantine_path:
+        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     valid = classified.filter(F.col("reason").isNull()).select("user_id", "item_id", "rating")
     if quarantine_path:
         classified.filter(F.col("reason").isNotNull()).select("path", "line_no", "value", "reason").write.mode(
             "error"
         ).parquet(quarantine_path)
-    model = recommend.train_als(valid, rank, iterations, reg, seed)
+    try:
+        model = recommend.train_als(valid, rank, iterations, reg, seed)
+    finally:
+        classified.unpersist()
     out = recommend.recommend_with_report(model, n)
     if result_path:
         # Rows are materialised once so ranking is not recomputed for the report.

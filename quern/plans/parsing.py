@@ -102,7 +102,7 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# DuckDB reference SQL. Shared pieces: java_trim is a regexp_replace of
+# The same results in DuckDB SQL. Shared pieces: java_trim is a regexp_replace of
 # U+0000..U+0020 at both ends; a decimal is [+-]?(digits[.digits]|.digits)[e[+-]digits].
 
 RATING_LINES_CLASSIFIED_SQL = r"""

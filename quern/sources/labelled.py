@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quern.functions.text import is_decimal, split_fields, strip_one_cr, to_double
+from quern.functions.text import fail_unless, is_decimal, split_fields, strip_one_cr, to_double
 
 
 def classify_labelled_lines(lines: DataFrame, delimiter: str = ",", label_offset: float = -1.0) -> DataFrame:
@@ -47,10 +47,8 @@ def labelled_line_rejects(lines: DataFrame, delimiter: str = ",") -> DataFrame:
 def require_labelled_lines(lines: DataFrame, delimiter: str = ",", label_offset: float = -1.0) -> DataFrame:
     """Parsed label-last lines; the query fails, quoting the line, on a bad one."""
     df = classify_labelled_lines(lines, delimiter, label_offset)
-    label = F.when(F.col("valid"), F.col("label")).otherwise(
-        F.raise_error(F.concat(F.lit("malformed example line: "), F.col("value"))).cast("double")
-    )
-    return df.withColumn("label", label).select("path", "line_no", "label", "features")
+    checked = fail_unless(df, F.col("valid"), F.concat(F.lit("malformed example line: "), F.col("value")))
+    return checked.select("path", "line_no", "label", "features")
 
 
 def parse_score_rows(lines: DataFrame, delimiter: str = ",", drop_last: bool = True) -> DataFrame:
@@ -64,11 +62,8 @@ def parse_score_rows(lines: DataFrame, delimiter: str = ",", drop_last: bool = T
     n = F.size(fields)
     ok = (n >= (2 if drop_last else 1)) & F.forall(fields, lambda f: is_decimal(f))
     kept = F.slice(fields, 1, n - 1) if drop_last else fields
-    features = F.when(F.coalesce(ok, F.lit(False)), F.transform(kept, lambda f: to_double(f))).otherwise(
-        F.raise_error(F.concat(F.lit("malformed scoring line: "), F.col("value"))).cast("array<double>")
-    )
-    return (
-        lines.withColumn("_fields", split_fields(strip_one_cr("value"), delimiter))
-        .withColumn("features", features)
-        .select("path", "line_no", "value", "features")
+    df = lines.withColumn("_fields", split_fields(strip_one_cr("value"), delimiter))
+    checked = fail_unless(df, ok, F.concat(F.lit("malformed scoring line: "), F.col("value")))
+    return checked.withColumn("features", F.transform(kept, lambda f: to_double(f))).select(
+        "path", "line_no", "value", "features"
     )

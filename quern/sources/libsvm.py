@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quern.functions.text import DECIMAL, NATURAL, dataset_of, is_decimal, java_trim, to_double, try_cast
+from quern.functions.text import DECIMAL, NATURAL, dataset_of, fail_unless, is_decimal, java_trim, to_double, try_cast
 from quern.operators.joins import attach_small
 
 TOKEN_RE = rf"^{NATURAL}:{DECIMAL}\z"
@@ -82,9 +82,8 @@ def libsvm_line_rejects(lines: DataFrame) -> DataFrame:
 def require_libsvm_lines(lines: DataFrame) -> DataFrame:
     """Parsed LibSVM lines with per-dataset size; the query fails, quoting the line, on a bad one."""
     df = classify_libsvm_lines(lines).filter(F.col("status") != "skipped")
-    label = F.when(F.col("status") == "valid", F.col("label")).otherwise(
-        F.raise_error(F.concat(F.lit("malformed LibSVM line: "), F.col("value"))).cast("double")
-    )
-    checked = df.withColumn("label", label).withColumn("dataset", dataset_of("path"))
+    checked = fail_unless(
+        df, F.col("status") == "valid", F.concat(F.lit("malformed LibSVM line: "), F.col("value"))
+    ).withColumn("dataset", dataset_of("path"))
     out = with_dataset_size(checked.select("dataset", "path", "line_no", "label", "indices", "values", "_max_index"))
     return out.select(*LIBSVM_COLUMNS)

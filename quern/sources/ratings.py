@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quern.functions.text import (
+    fail_unless,
     is_decimal,
     is_int32,
     java_trim,
@@ -86,7 +87,5 @@ def rating_line_rejects(lines: DataFrame, delimiter: str | None = None) -> DataF
 def require_valid_ratings(lines: DataFrame, delimiter: str | None = None) -> DataFrame:
     """Parsed ratings that fail the query, quoting the line, on any bad line."""
     df = classify_rating_lines(lines, delimiter)
-    checked = F.when(
-        F.col("reason").isNull(), F.col("user_id")
-    ).otherwise(F.raise_error(F.concat(F.lit("malformed rating line: "), F.col("value"))).cast("int"))
-    return df.withColumn("user_id", checked).select(*RATING_COLUMNS)
+    checked = fail_unless(df, F.col("reason").isNull(), F.concat(F.lit("malformed rating line: "), F.col("value")))
+    return checked.select(*RATING_COLUMNS)

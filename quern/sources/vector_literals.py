@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quern.functions.text import DECIMAL, NATURAL, strip_one_cr, try_cast
+from quern.functions.text import DECIMAL, NATURAL, fail_unless, strip_one_cr, try_cast
 
 NUMS = rf"{DECIMAL}(?:,{DECIMAL})*"
 INTS = rf"{NATURAL}(?:,{NATURAL})*"
@@ -82,5 +82,4 @@ def require_vector_lines(lines: DataFrame, size: int | None = None) -> DataFrame
     if size is not None:
         ok = ok & (F.col("size") == size)
         message = f"vector line is not a valid vector of size {size}: "
-    checked = F.when(ok, F.col("size")).otherwise(F.raise_error(F.concat(F.lit(message), F.col("value"))).cast("int"))
-    return df.withColumn("size", checked).select(*VECTOR_COLUMNS)
+    return fail_unless(df, ok, F.concat(F.lit(message), F.col("value"))).select(*VECTOR_COLUMNS)
