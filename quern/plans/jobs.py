@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from quern.operators import evaluation as ev
 from quern.operators import linear, models
 from quern.operators.lines import line_profile
+from quern.operators.partitioning import spread
 from quern.operators.split import assign_split
 from quern.sinks import fs
 from quern.sinks.files import write_predictions
@@ -55,7 +56,7 @@ def _split_fit_score(
     evaluate: Callable[[object, DataFrame], tuple[float, int]],
     seed: int,
 ):
-    data = assign_split(parsed, weights, names, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread(assign_split(parsed, weights, names, seed)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit(data.filter(F.col("split") == fit_on))
         value, n = evaluate(model, data.filter(F.col("split") == eval_on))
@@ -137,7 +138,7 @@ def svm_run(
     Labels must be 0 or 1 after adding ``label_offset``.
     """
     parsed = libsvm.require_libsvm_lines(train_lines).withColumn("label", F.col("label") + float(label_offset))
-    data = assign_split(parsed, (0.6, 0.4), ("train", "test"), seed).persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread(assign_split(parsed, (0.6, 0.4), ("train", "test"), seed)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         dim = int(data.agg(F.max("size")).first()[0] or 0)
         trained = linear.fixed_step_train(
@@ -226,7 +227,7 @@ def linear_regression_run(
 ) -> DataFrame:
     """Least squares by fixed-step gradient descent on label-first lines; MSE on the training rows."""
     parsed = target.require_target_lines(train_lines, delimiter).select("label", "features")
-    data = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread(parsed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         width = int(data.agg(F.max(F.size("features"))).first()[0] or 0)
         trained = linear.fixed_step_train(data, width, loss=linear.SQUARED, iterations=iterations, step_size=step_size)
