@@ -29,6 +29,16 @@ def mean_squared_error(scored: DataFrame, group_cols: Sequence[str] = (), label:
     return scored.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), F.avg(err).alias("mse"))
 
 
+ALL = "_all"
+
+
+def _keyed(scored: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, list[str], bool]:
+    """Give ungrouped input a constant group key, so every path joins on keys."""
+    if group_cols:
+        return scored, list(group_cols), False
+    return scored.withColumn(ALL, F.lit(0)), [ALL], True
+
+
 def binary_label(label: str = "label") -> F.Column:
     """1 for label 1, 0 for label 0; any other label fails the query."""
     c = F.col(label)
@@ -71,9 +81,11 @@ def _auc_from_counts(counts_below: DataFrame, group_cols: Sequence[str]) -> Data
 
 def area_under_roc(scored: DataFrame, group_cols: Sequence[str] = (), score: str = "margin", label: str = "label") -> DataFrame:
     """Exact AUC per group: ``n_pos, n_neg, auc`` (auc null when a class is absent)."""
-    counts = score_counts(scored, group_cols, score, label)
-    below = sums_below(counts, group_cols, score, ["pos", "neg"])
-    return _auc_from_counts(below, group_cols)
+    scored, keys, synthetic = _keyed(scored, group_cols)
+    counts = score_counts(scored, keys, score, label)
+    below = sums_below(counts, keys, score, ["pos", "neg"])
+    out = _auc_from_counts(below, keys)
+    return out.drop(ALL) if synthetic else out
 
 
 def roc_curve(scored: DataFrame, group_cols: Sequence[str] = (), score: str = "margin", label: str = "label") -> DataFrame:
@@ -82,11 +94,11 @@ def roc_curve(scored: DataFrame, group_cols: Sequence[str] = (), score: str = "m
     fpr(t) and tpr(t) are the shares of negatives and positives scoring at or
     above t; both are null when the group lacks a class.
     """
-    group_cols = list(group_cols)
+    scored, group_cols, synthetic = _keyed(scored, group_cols)
     counts = score_counts(scored, group_cols, score, label)
     totals = _class_totals(counts, group_cols)
     below = sums_below(counts, group_cols, score, ["pos", "neg"])
-    below = attach_small(below, totals, group_cols) if group_cols else below.crossJoin(F.broadcast(totals))
+    below = attach_small(below, totals, group_cols)
     both = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
     points = below.select(
         *group_cols,
@@ -100,7 +112,8 @@ def roc_curve(scored: DataFrame, group_cols: Sequence[str] = (), score: str = "m
         F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.lit(0.0)).alias("fpr"),
         F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.lit(0.0)).alias("tpr"),
     )
-    return points.unionByName(origin)
+    out = points.unionByName(origin)
+    return out.drop(ALL) if synthetic else out
 
 
 def binned_score_counts(
@@ -125,15 +138,8 @@ def binned_score_counts(
             .agg(F.percentile_approx(score, fractions, 10_000).alias("_cuts")),
             group_cols,
         )
-        if group_cols
-        else counts.agg(F.count(F.lit(1)).alias("_distinct")).crossJoin(
-            scored.filter(F.col(score).isNotNull()).agg(F.percentile_approx(score, fractions, 10_000).alias("_cuts"))
-        )
     )
-    if group_cols:
-        with_stats = attach_small(counts, stats, group_cols)
-    else:
-        with_stats = counts.crossJoin(F.broadcast(stats))
+    with_stats = attach_small(counts, stats, group_cols)
     binned = with_stats.withColumn(
         "_bin",
         F.when(F.col("_distinct") <= max_bins, F.col(score).cast("double")).otherwise(
@@ -159,8 +165,10 @@ def approx_area_under_roc(
     scored: DataFrame, group_cols: Sequence[str] = (), score: str = "margin", label: str = "label", max_bins: int = 1000
 ) -> DataFrame:
     """AUC from at most ``max_bins`` score bins per group; rows in a bin count as tied."""
-    bins = binned_score_counts(scored, group_cols, score, label, max_bins)
-    return _auc_from_counts(_bins_below(bins, group_cols), group_cols)
+    scored, keys, synthetic = _keyed(scored, group_cols)
+    bins = binned_score_counts(scored, keys, score, label, max_bins)
+    out = _auc_from_counts(_bins_below(bins, keys), keys)
+    return out.drop(ALL) if synthetic else out
 
 
 def approx_roc_curve(
@@ -170,7 +178,7 @@ def approx_roc_curve(
 
     Groups without both classes are left out.
     """
-    group_cols = list(group_cols)
+    scored, group_cols, synthetic = _keyed(scored, group_cols)
     bins = _bins_below(binned_score_counts(scored, group_cols, score, label, max_bins), group_cols)
     w = Window.partitionBy(*group_cols)
     pts = (
@@ -187,7 +195,8 @@ def approx_roc_curve(
     origin = pts.select(*group_cols).distinct().select(
         *group_cols, F.lit(float("inf")).alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")
     )
-    return curve.unionByName(origin)
+    out = curve.unionByName(origin)
+    return out.drop(ALL) if synthetic else out
 
 
 def repeated_rows(scored: DataFrame, group_cols: Sequence[str], key: str) -> DataFrame:

@@ -26,12 +26,14 @@ def attach_small(
     max_rows: int = DEFAULT_MAX_ROWS,
 ) -> DataFrame:
     """Join ``small`` onto ``big``, broadcasting it only if it has at most ``max_rows`` rows."""
+    if not on:
+        raise ValueError("attach_small needs join keys")
     rows = small.limit(max_rows + 1).collect()
     if len(rows) <= max_rows:
         spark = big.sparkSession
         local = F.broadcast(spark.createDataFrame(rows, schema=small.schema))
-        return big.join(local, list(on), how) if on else big.crossJoin(local)
-    return big.join(small, list(on), how) if on else big.crossJoin(small)
+        return big.join(local, list(on), how)
+    return big.join(small, list(on), how)
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
