@@ -83,12 +83,6 @@ def dataset_of(path: Column | str) -> Column:
     return F.regexp_extract(col_of(path), r"^(.*/)", 1)
 
 
-def extension_of(path: Column | str) -> Column:
-    """The lower-cased text after the last '.' of the file name."""
-    ext = F.regexp_extract(col_of(path), r"\.([^./]*)\z", 1)
-    return F.when(ext != "", F.lower(ext))
-
-
 def try_cast(c: Column | str, type_name: str) -> Column:
     """Cast that yields null instead of failing, in any ANSI setting."""
     return col_of(c).try_cast(type_name)

@@ -28,28 +28,6 @@ def weights_literal(weights: Sequence[float]) -> Column:
     return F.from_json(F.lit(text), "array<double>")
 
 
-def dense_dot(features: Column | str, weights: Sequence[float]) -> Column:
-    """w·x for a dense array; positions beyond the weights contribute nothing."""
-    w = weights_literal(weights)
-    x = col_of(features)
-    return F.aggregate(
-        F.zip_with(x, w, lambda a, b: F.coalesce(a * b, F.lit(0.0))),
-        F.lit(0.0),
-        lambda acc, v: acc + v,
-    )
-
-
-def sparse_dot(indices: Column | str, values: Column | str, weights: Sequence[float]) -> Column:
-    """w·x for a sparse vector; indices at or beyond len(w) contribute nothing."""
-    w = weights_literal(weights)
-    pairs = F.arrays_zip(col_of(indices).alias("i"), col_of(values).alias("v"))
-    return F.aggregate(
-        pairs,
-        F.lit(0.0),
-        lambda acc, e: acc + F.coalesce(F.get(w, e["i"]), F.lit(0.0)) * e["v"],
-    )
-
-
 def sparse_to_dense(size: Column | str, indices: Column | str, values: Column | str) -> Column:
     """A dense ``array<double>`` of the given size from sparse parts."""
     lookup = F.map_from_arrays(col_of(indices), col_of(values))

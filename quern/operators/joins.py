@@ -34,11 +34,3 @@ def attach_small(
         local = F.broadcast(spark.createDataFrame(rows, schema=small.schema))
         return big.join(local, list(on), how)
     return big.join(small, list(on), how)
-
-
-def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a small result, failing clearly instead of pulling an unbounded one."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what}: more than {max_rows} rows; refusing to collect it to the driver")
-    return rows
