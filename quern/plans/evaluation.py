@@ -124,3 +124,26 @@ SELECT model, CAST(count(*) AS BIGINT) AS n,
        avg((label - prediction) * (label - prediction)) AS mse
 FROM scored_examples GROUP BY model
 """
+
+
+def model_calibration_bins(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Per margin model, margins cut at approximate quantiles into ``bins`` bins:
+    rows, margin range and the observed share of positives in each bin.
+
+    Models whose labels are not 0/1 among rows with margins fail the query.
+    """
+    from quern.operators.cumulative import bucket_index
+    from quern.operators.joins import attach_small
+
+    log = _log(spark, data_dir).select("model", "label", "margin").filter(F.col("margin").isNotNull())
+    fractions = [k / bins for k in range(1, bins)]
+    cuts = log.groupBy("model").agg(F.percentile_approx("margin", fractions, 10_000).alias("_cuts"))
+    binned = attach_small(log, cuts, ["model"]).withColumn(
+        "bin", bucket_index(F.col("margin"), F.array_distinct("_cuts")).cast("int") + 1
+    )
+    return binned.groupBy("model", "bin").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("margin").alias("min_margin"),
+        F.max("margin").alias("max_margin"),
+        F.avg(ev.binary_label("label").cast("double")).alias("positive_rate"),
+    )

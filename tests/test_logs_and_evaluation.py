@@ -88,3 +88,25 @@ def test_auc_rejects_other_labels(spark):
 
     with pytest.raises(Exception, match="labels 0 and 1"):
         ev.area_under_roc(df, ["model"], "margin").collect()
+
+
+def test_calibration_bins_cover_rows_and_match_labels(spark, sf01):
+    import pyarrow.parquet as pq
+
+    got = evaluation.model_calibration_bins(spark, sf01).collect()
+    table = pq.read_table(f"{sf01}/scored_examples.parquet").to_pylist()
+    rows = [r for r in table if r["margin"] is not None]
+    by_model = {}
+    for g in got:
+        by_model.setdefault(g.model, []).append(g)
+    assert set(by_model) == {r["model"] for r in rows}
+    for model, bins in by_model.items():
+        mine = [r for r in rows if r["model"] == model]
+        bins.sort(key=lambda b: b.bin)
+        assert sum(b.n for b in bins) == len(mine) and len(bins) <= 10
+        for a, b in zip(bins, bins[1:]):
+            assert a.max_margin < b.min_margin
+        for b in bins:
+            inside = [r for r in mine if b.min_margin <= r["margin"] <= b.max_margin]
+            assert len(inside) == b.n
+            assert b.positive_rate == pytest.approx(sum(r["label"] for r in inside) / b.n)
