@@ -30,7 +30,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, i
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+    out = 0.5 * x
+    np.tanh(out, out=out)
+    out *= 0.5
+    out += 0.5
+    return out
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:

@@ -93,11 +93,16 @@ def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
 
 def pooled(part: TextSlice, vectors: np.ndarray) -> np.ndarray:
-    """Per text: the mean vector of its words, that vector's length, and the log of the word count."""
+    """Per text: the mean vector of its words, that vector's length, how often a word equals
+    the one or two places before, and the log of the word count."""
     words, bounds = _buckets(part)
     count = np.diff(bounds)[:, None]
+    again = np.zeros((len(words), 2), np.float32)
+    for step in (1, 2):
+        again[step:, step - 1] = words[step:] == words[:-step]
     mean = sums_by_text(vectors[words], bounds) / np.maximum(count, 1)
-    return np.hstack([mean, np.linalg.norm(mean, axis=1, keepdims=True), np.log1p(count)]).astype(np.float32)
+    again = sums_by_text(again, bounds) / np.maximum(count, 1)
+    return np.hstack([mean, np.linalg.norm(mean, axis=1, keepdims=True), again, np.log1p(count)]).astype(np.float32)
 
 
 def _forward(x: np.ndarray, w: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -153,7 +158,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LA
     id_type = sample.schema["id"].dataType.simpleString()
     rows = sorted(sample.mapInArrow(features, f"id {id_type}, x binary, y double").collect())
     if not rows:
-        rows = [(0, bytes(4 * (WIDTH + 2)), y) for y in (0.0, 1.0)]
+        rows = [(0, bytes(4 * (WIDTH + 4)), y) for y in (0.0, 1.0)]
     x, y = np.stack([np.frombuffer(r[1], np.float32) for r in rows]), np.array([r[2] for r in rows])
     center, spread = x.mean(0), x.std(0) + 1e-3
     weights, temperature = train_network((x - center) / spread, y)
