@@ -219,6 +219,12 @@ def near_duplicates(
     )
 
 
+def keep_one_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = LEAST_PERCENT) -> DataFrame:
+    """One row of ``docs`` from each group of near copies, all columns as they are. Rows without id stay."""
+    kept = near_duplicates(docs, id_col, text_col, percent).filter("kept").select(id_col).distinct()
+    return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).select(docs.columns).union(docs.filter(F.col(id_col).isNull()))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, and whether it is the one to keep."""
     return near_duplicates(read_table(spark, data_dir, "documents"))

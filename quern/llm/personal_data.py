@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,6 +180,22 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return rows.mapInPandas(scan, schema).withColumnRenamed("id", id_col)
 
 
+def mask_personal_data(docs: DataFrame, text_col: str = "text", length_col: str | None = "n_chars") -> DataFrame:
+    """The rows of ``docs`` with personal data in ``text_col`` masked and ``length_col`` (if there) brought up to date."""
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [mask_spans(t, find_spans(t)) for t in batch[text_col].to_pylist()]
+            place = batch.schema.get_field_index(text_col)
+            yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))
+
+    masked = docs.mapInArrow(mask, docs.schema)
+    if length_col not in docs.columns:
+        return masked
+    changed = F.when(F.col(text_col).isNull(), F.col(length_col)).otherwise(F.length(text_col))
+    return masked.withColumn(length_col, changed.cast(docs.schema[length_col].dataType))
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many addresses, IPs, cards and phone numbers its whole text
     holds, a digest of exactly where those stand, and every span found."""

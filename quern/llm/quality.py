@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.llm.labels import Adam, fit_temperature, fold, labelled_sample, sigmoid
+from quern.llm.tables import summed
 from quern.llm.textbytes import AS_WRITTEN, MIXED_RUNS, TextSlice, sums_by_text, text_slices, tokens
 from quern.sources.tables import read_table
 
@@ -30,8 +31,6 @@ MOST_LABELLED = 12_000
 #: Documents that score less are taken for low quality.
 KEEP_FROM = 0.3
 
-_PARTS = 16
-
 
 class QualityModel(NamedTuple):
     vectors: np.ndarray
@@ -55,11 +54,10 @@ def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
 def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """Random-indexing vectors, one row per word bucket, from every text of ``docs``.
 
-    Each partition adds up a table of fixed size; the tables are summed on the
-    executors, so the driver receives one, however large the corpus is.
+    The table has the same size for any corpus.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         places, signs = _index_vectors()
         total = np.zeros(BUCKETS * WIDTH)
         for batch in batches:
@@ -72,22 +70,9 @@ def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
                     for word, near in ((left, right), (right, left)):
                         for k in range(2):
                             total += np.bincount(word * WIDTH + places[near, k], signs[near, k], len(total))
-        blocks = total.reshape(_PARTS, -1)
-        yield pa.RecordBatch.from_pydict({"part": pa.array(range(_PARTS), pa.int32()), "sums": list(map(bytes, blocks))})
-
-    def add(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, np.ndarray] = {}
-        for batch in tables:
-            for part, sums in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                held[part] = held.get(part, 0) + np.frombuffer(sums)
-        yield pa.RecordBatch.from_pydict({"part": pa.array(held, pa.int32()), "sums": pa.array(map(bytes, held.values()), pa.binary())})
-
-    schema = "part int, sums binary"
-    parts = docs.select(text_col).mapInArrow(count, schema).repartition(_PARTS, "part").mapInArrow(add, schema)
-    vectors = np.zeros((_PARTS, BUCKETS * WIDTH // _PARTS))
-    for row in parts.collect():
-        vectors[row["part"]] = np.frombuffer(row["sums"])
-    vectors = vectors.reshape(BUCKETS, WIDTH)
+        return total
+
+    vectors = summed(docs.select(text_col), count).reshape(BUCKETS, WIDTH)
     size = np.linalg.norm(vectors, axis=1, keepdims=True)
     return (vectors / np.maximum(size, 1e-9)).astype(np.float32)
 
@@ -165,6 +150,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LA
     return QualityModel(vectors, center, spread, {k: v.astype(np.float32) for k, v in weights.items()}, temperature)
 
 
+def _probabilities(part: TextSlice, model: QualityModel) -> np.ndarray:
+    x = (pooled(part, model.vectors) - model.center) / model.spread
+    return sigmoid(_forward(x, model.weights)[1].astype(float) / model.temperature)
+
+
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, score``: the probability that each whole text is good. Null counts as an empty text,
     which gets a score like any other; repeated rows get equal scores."""
@@ -172,17 +162,28 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
         for batch in batches:
             for part in text_slices(batch.column("text")):
-                x = (pooled(part, m.vectors) - m.center) / m.spread
-                p = sigmoid(_forward(x, m.weights)[1].astype(float) / m.temperature)
+                p = _probabilities(part, shared.value)
                 yield pa.RecordBatch.from_pydict({"id": batch["id"].slice(part.first, len(p)), "score": p})
 
     schema = f"id {rows.schema['id'].dataType.simpleString()}, score double"
     return rows.mapInArrow(score, schema).withColumnRenamed("id", id_col)
 
 
+def drop_low_quality(docs: DataFrame, model: QualityModel, least: float = KEEP_FROM, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose text scores at least ``least``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [_probabilities(part, shared.value) for part in text_slices(batch.column(text_col))]
+            if scores:
+                yield batch.filter(pa.array(np.concatenate(scores) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, learned from labels outside the held-out fifth."""
     docs = read_table(spark, data_dir, "documents")

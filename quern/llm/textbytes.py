@@ -127,6 +127,14 @@ def tokens(part: TextSlice, classes: np.ndarray, fold: np.ndarray = LOWER) -> To
     return Tokens(mix(sums[inside] * inverses[starts]), starts, np.searchsorted(starts, offsets))
 
 
+def gram_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hashes of the strings of ``sizes`` bytes at ``starts``; equal strings get equal hashes."""
+    powers, inverses = _powers_to(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_CODES[data] * powers[: len(data)], out=sums[1:])
+    return mix((sums[starts + sizes] - sums[starts]) * inverses[starts])
+
+
 def sums_by_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Column sums of the rows of each text; texts without rows sum to zero."""
     out = np.zeros((len(bounds) - 1, *values.shape[1:]), values.dtype)
