@@ -30,11 +30,11 @@ RANK = 192
 #: Words in a window of a document, and how far apart windows start.
 WINDOW, STRIDE = 24, 12
 #: Least cosine of a window and a passage that are read closely.
-LEAST_COSINE = 0.2
+LEAST_COSINE = 0.15
 #: Least share of a passage's words found in order, and of its answer's words found at all.
 LEAST_IN_ORDER, LEAST_ANSWER = 0.6, 0.5
 #: Words more frequent than this say nothing about what a text is about.
-COMMON = 1 / 500
+COMMON = 1 / 10_000
 #: Passages searched for at once; more are searched for in turns, so each turn's index has a bounded size.
 PASSAGES_AT_ONCE = 10_000
 
@@ -47,8 +47,8 @@ class PassageIndex(NamedTuple):
     basis: np.ndarray
     vectors: np.ndarray
     ids: list
-    words: list[np.ndarray]
-    answers: list[np.ndarray]
+    words: list[list[int]]
+    answers: list[list[int]]
 
 
 def _buckets(hashes: np.ndarray) -> np.ndarray:
@@ -114,8 +114,9 @@ def build_index(passages: DataFrame, weight: np.ndarray, rank: int = RANK) -> Pa
             continue
         value = weight[_buckets(own)]
         ids.append(p["id"])
-        words.append(own)
-        answers.append(asked if len(asked) else own[np.argsort(-value, kind="stable")[: max(1, len(own) // 4)]])
+        words.append(own.tolist())
+        rarest = own[np.argsort(-value, kind="stable")[: max(1, len(own) // 4)]]
+        answers.append((asked if len(asked) else rarest).tolist())
         vectors.append((value[:, None] * basis[row[_buckets(own)]]).sum(0))
     vectors = np.array(vectors, np.float32).reshape(len(ids), basis.shape[1])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
@@ -168,9 +169,12 @@ def find_in_slice(part: TextSlice, index: PassageIndex) -> dict[tuple[int, int],
                 continue
             low = max(found.bounds[key[0]], start[some[w]] - len(words))
             high = min(found.bounds[key[0] + 1], end[some[w]] + len(words))
-            near = found.hashes[low:high]
-            share = common_in_order(words.tolist(), near.tolist()) / len(words)
-            if share >= LEAST_IN_ORDER and np.isin(index.answers[p], near).mean() >= LEAST_ANSWER:
+            near = found.hashes[low:high].tolist()
+            there = set(near)
+            if sum(map(there.__contains__, words)) < LEAST_IN_ORDER * len(words):
+                continue
+            share, answer = common_in_order(words, near) / len(words), index.answers[p]
+            if share >= LEAST_IN_ORDER and sum(map(there.__contains__, answer)) >= LEAST_ANSWER * len(answer):
                 out[key] = max(out.get(key, (0.0, 0.0)), (float(cosine[w, p]), share), key=lambda x: x[::-1])
     return out
 

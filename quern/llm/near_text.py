@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.llm.components import connected_components
@@ -119,6 +119,14 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_slices(batch.column("text")):
+            sets, bounds = shingle_sets(part)
+            ids = batch["id"].take(pa.array(part.first + np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))))
+            yield pa.RecordBatch.from_pydict({"shingle": sets.view(np.int64), "id": ids})
+
+
 def _confirm(percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,9 +152,10 @@ def near_duplicates(
     without id is kept, with a null component. Other columns are ignored.
 
     Identical sets are joined first and compared as one. Every bucket then
-    links its members to its smallest one, and only members still apart after
-    that are compared with each other, so a large group of copies costs about
-    as many comparisons as it has members.
+    links its members to its smallest one, and after that to the one with the
+    fewest shingles of its own. Members still apart are compared with each other
+    if what they share with anyone would suffice. So a large group of copies
+    costs about as many comparisons as it has members.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -165,7 +174,7 @@ def near_duplicates(
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose sketches and then whose full sets are close enough."""
         a, b = (heads.select(F.col("id").alias(x), F.col("size").alias(f"{x}_size"), F.col("sketch").alias(f"{x}_sketch")) for x in "ab")
-        apart = F.expr(
+        distance = F.expr(
             f"size(filter(sequence(0, {PLACES - 1}), i -> substring(a_sketch, 2 * i + 1, 2) != substring(b_sketch, 2 * i + 1, 2)))"
         )
         close = (
@@ -173,7 +182,7 @@ def near_duplicates(
             .join(a, "a")
             .join(b, "b")
             .filter(100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
-            .filter(apart <= MOST_APART)
+            .filter(distance <= MOST_APART)
             .select("a", "b")
             .checkpoint()
         )
@@ -189,16 +198,43 @@ def near_duplicates(
 
     links = confirmed(met.filter("id > low").select(F.col("low").alias("a"), F.col("id").alias("b")))
     groups = connected_components(links, "a", "b")
-    grouped = met.join(groups, met["id"] == groups["node"], "left").select("key", "id", F.coalesce("component", "id").alias("group"))
-    split = grouped.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g < h").select("key")
-    open_rows = grouped.join(split, "key", "left_semi").checkpoint()
-    a, b = (open_rows.select("key", F.col("id").alias(x), F.col("group").alias(f"{x}_group")) for x in "ab")
-    pairs = a.join(b, (a["key"] == b["key"]) & (F.col("a_group") < F.col("b_group"))).select("a", "b").distinct()
-    tried = met.select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
-    tried = tried.union(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    more = pairs.join(tried, ["a", "b"], "left_anti").checkpoint()
-    if not more.isEmpty():
-        late = confirmed(more)
+
+    def apart(members: DataFrame) -> DataFrame:
+        """Members (key, id, ...) of buckets that still hold several groups, with their ``group``."""
+        known = members.join(groups, members["id"] == groups["node"], "left")
+        known = known.select(*members.columns, F.coalesce("component", "id").alias("group"))
+        mixed = known.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g < h")
+        return known.join(mixed.select("key"), "key", "left_semi")
+
+    def possible(a: str, b: str) -> Column:
+        """Whether two members would be close enough if they had in common all that others have too."""
+        both = F.least(F.col(f"{a}.common"), F.col(f"{b}.common"))
+        return 100 * both >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size") - both)
+
+    left = apart(met.select("key", "id")).checkpoint()
+    if not left.isEmpty():
+        # shingles that only one of the members left has can't be in any overlap
+        shingles = rows.join(left.select("id").distinct(), "id", "left_semi").mapInArrow(_shingles, f"shingle bigint, id {kind}")
+        own = (
+            shingles.groupBy("shingle")
+            .agg(F.min("id").alias("id"), F.max("id").alias("last"))
+            .filter("id = last")
+            .groupBy("id")
+            .agg(F.count("*").alias("own"))
+        )
+        sized = heads.join(own, "id", "left").select("id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
+        sized = sized.filter(100 * F.col("common") >= percent * F.col("size"))
+        left = left.select("key", "id").join(sized, "id").checkpoint()
+        member = F.struct((F.col("size") - F.col("common")).alias("own"), "id", "size", "common", "group")
+        now = apart(left).select("key", member.alias("b"))
+        centre = now.groupBy("key").agg(F.min("b").alias("a"))
+        pairs = now.join(centre, "key").filter("a.group != b.group").filter(possible("a", "b"))
+        links = links.union(confirmed(pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))))
+        groups = connected_components(links, "a", "b")
+        now = apart(left).select("key", member.alias("b")).checkpoint()
+        others = now.select("key", F.col("b").alias("a"))
+        pairs = now.join(others, (now["key"] == others["key"]) & (F.col("a.group") < F.col("b.group")) & possible("a", "b"))
+        late = confirmed(pairs.select("a.id", "b.id").toDF("a", "b"))
         if not late.isEmpty():
             groups = connected_components(links.union(late), "a", "b")
 
