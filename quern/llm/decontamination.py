@@ -30,7 +30,7 @@ RANK = 192
 #: Words in a window of a document, and how far apart windows start.
 WINDOW, STRIDE = 24, 12
 #: Least cosine of a window and a passage that are read closely.
-LEAST_COSINE = 0.15
+LEAST_COSINE = 0.2
 #: Least share of a passage's words found in order, and of its answer's words found at all.
 LEAST_IN_ORDER, LEAST_ANSWER = 0.6, 0.5
 #: Words more frequent than this say nothing about what a text is about.
