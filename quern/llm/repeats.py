@@ -168,6 +168,8 @@ def _sort_places(length: int):
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _by_group(batches, "digit"):
+            # a row of the input that was given twice comes twice here
+            rows = rows.filter(pa.array(_changes(*(rows[c].to_numpy() for c in ("digit", "id", "start")))))
             size = pc.binary_length(rows["chars"]).to_numpy().astype(np.int64)
             data = np.frombuffer(b"".join(rows["chars"].to_pylist()), np.uint8)
             count = size - length + 1
