@@ -12,16 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.functions.text import dataset_of
+from quern.sinks.fs import fresh_dir
 from quern.sources import labelled, libsvm, ratings, target, vector_literals
 from quern.sources.tables import read_lines_under, read_table
 
 
+def _quarantined(rejects: DataFrame, table: str) -> DataFrame:
+    """Write rejected lines to a new quarantine folder in the shared work folder, and read them back."""
+    spark = rejects.sparkSession
+    path = fresh_dir(spark, f"quarantine-{table}")
+    rejects.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def parse_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
 
 
 def rating_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ratings.rating_line_rejects(read_table(spark, data_dir, "rating_lines"))
+    return _quarantined(ratings.rating_line_rejects(read_table(spark, data_dir, "rating_lines")), "rating_lines")
 
 
 def parse_labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +38,7 @@ def parse_labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled.labelled_line_rejects(read_table(spark, data_dir, "labelled_lines"))
+    return _quarantined(labelled.labelled_line_rejects(read_table(spark, data_dir, "labelled_lines")), "labelled_lines")
 
 
 def parse_target_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +46,7 @@ def parse_target_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return target.target_line_rejects(read_table(spark, data_dir, "target_lines"))
+    return _quarantined(target.target_line_rejects(read_table(spark, data_dir, "target_lines")), "target_lines")
 
 
 def parse_libsvm_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +54,7 @@ def parse_libsvm_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def libsvm_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return libsvm.libsvm_line_rejects(read_table(spark, data_dir, "libsvm_lines"))
+    return _quarantined(libsvm.libsvm_line_rejects(read_table(spark, data_dir, "libsvm_lines")), "libsvm_lines")
 
 
 def parse_vector_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +62,7 @@ def parse_vector_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vector_literals.vector_line_rejects(read_table(spark, data_dir, "vector_lines"))
+    return _quarantined(vector_literals.vector_line_rejects(read_table(spark, data_dir, "vector_lines")), "vector_lines")
 
 
 def parse_score_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ did not see, which the training job alone never reports.
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.operators import ratings as rops
+from quern.operators.recommend import train_als
 from quern.operators.split import assign_split
 from quern.sources.tables import read_table
 
@@ -61,11 +61,7 @@ def als_holdout_rmse(
     split = assign_split(current, (0.8, 0.2), ("train", "test"), seed, keys=("user_id", "item_id"))
     train = split.filter(F.col("split") == "train").select("user_id", "item_id", F.col("rating").cast("float").alias("rating"))
     test = split.filter(F.col("split") == "test").select("user_id", "item_id", "rating")
-    als = ALS(
-        rank=rank, maxIter=iterations, regParam=reg, seed=seed, userCol="user_id", itemCol="item_id",
-        ratingCol="rating", coldStartStrategy="nan",
-    )
-    model = als.fit(train)
+    model = train_als(train, rank, iterations, reg, seed)
     scored = model.transform(test)
     warm = ~F.isnan("prediction")
     return scored.agg(

@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 
 from quern.functions.text import DECIMAL, NATURAL, fail_unless, strip_one_cr, try_cast
 
-NUMS = rf"{DECIMAL}(?:,{DECIMAL})*"
-INTS = rf"{NATURAL}(?:,{NATURAL})*"
-DENSE_RE = rf"^\[({NUMS})\]\z"
-SPARSE_RE = rf"^\(({NATURAL}),\[((?:{INTS})?)\],\[((?:{NUMS})?)\]\)\z"
+# These match the brackets only. Items are split and checked one by one: a
+# pattern for a whole list would recurse once per item in Java.
+DENSE_RE = r"^\[([^\[\]]+)\]\z"
+SPARSE_RE = rf"^\(({NATURAL}),\[([^\[\]]*)\],\[([^\[\]]*)\]\)\z"
 
 VECTOR_COLUMNS = ["path", "line_no", "value", "size", "indices", "values"]
 
 
-def _split_list(text, cast: str):
+def _split_list(text, item: str, cast: str):
+    """The items of a list as numbers; those that don't match ``item`` are null."""
     return F.when(text == "", F.array().cast(f"array<{cast}>")).otherwise(
-        F.transform(F.split(text, ","), lambda x: try_cast(x, cast))
+        F.transform(F.split(text, ",", -1), lambda x: F.when(x.rlike(rf"^{item}\z"), try_cast(x, cast)))
     )
 
 
@@ -32,10 +33,10 @@ def classify_vector_lines(lines: DataFrame) -> DataFrame:
     text = F.col("_text")
     is_dense = text.rlike(DENSE_RE)
     is_sparse = text.rlike(SPARSE_RE)
-    dense_vals = _split_list(F.regexp_extract(text, DENSE_RE, 1), "double")
+    dense_vals = _split_list(F.regexp_extract(text, DENSE_RE, 1), DECIMAL, "double")
     sparse_size = try_cast(F.regexp_extract(text, SPARSE_RE, 1), "int")
-    sparse_idx = _split_list(F.regexp_extract(text, SPARSE_RE, 2), "int")
-    sparse_vals = _split_list(F.regexp_extract(text, SPARSE_RE, 3), "double")
+    sparse_idx = _split_list(F.regexp_extract(text, SPARSE_RE, 2), NATURAL, "int")
+    sparse_vals = _split_list(F.regexp_extract(text, SPARSE_RE, 3), DECIMAL, "double")
     df = (
         lines.withColumn("_text", strip_one_cr("value"))
         .withColumn(
@@ -52,6 +53,7 @@ def classify_vector_lines(lines: DataFrame) -> DataFrame:
     valid = (
         F.col("size").isNotNull()
         & (F.size(idx) == F.size("values"))
+        & F.forall("values", lambda v: v.isNotNull())
         & F.forall(idx, lambda i: i.isNotNull() & (i >= 0) & (i < F.col("size")))
         & (F.array_sort(F.array_distinct(idx)) == idx)
     )

@@ -1,6 +1,7 @@
 import numpy as np
 
 from quern.operators import ratings as rops
+from quern.operators.recommend import BLOCKS
 from quern.plans import quality
 from tests.oracle import assert_same, duck
 
@@ -23,7 +24,10 @@ def test_holdout_rmse_is_brute_force(spark, sf01):
     current = rops.current_ratings(spark.read.parquet(f"{sf01}/user_ratings.parquet")).select("user_id", "item_id", "rating")
     split = assign_split(current, (0.8, 0.2), ("train", "test"), 11, keys=("user_id", "item_id"))
     train = split.filter(F.col("split") == "train").select("user_id", "item_id", F.col("rating").cast("float").alias("rating"))
-    model = ALS(rank=3, maxIter=3, regParam=0.01, seed=11, userCol="user_id", itemCol="item_id", ratingCol="rating").fit(train)
+    model = ALS(
+        rank=3, maxIter=3, regParam=0.01, seed=11, userCol="user_id", itemCol="item_id", ratingCol="rating",
+        numUserBlocks=BLOCKS, numItemBlocks=BLOCKS,
+    ).fit(train)
     users = {x.id: np.array(x.features) for x in model.userFactors.collect()}
     items = {x.id: np.array(x.features) for x in model.itemFactors.collect()}
     errs = [
