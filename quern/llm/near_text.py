@@ -27,6 +27,10 @@ LEAST_PERCENT = 85
 #: Places of a sketch, places per chunk, and the distance up to which pairs are sure to meet.
 #: At 85 % overlap, fewer than one pair in ten thousand is farther apart.
 PLACES, CHUNK, MOST_APART = 24, 4, 11
+#: Texts and shingles per block when what meets is compared; a task holds two blocks.
+BLOCK_TEXTS, BLOCK_SHINGLES = 1_000, 4_000_000
+#: What a task compares: the members of a bucket in two of its blocks.
+CELL = ["key", "low", "high"]
 
 _RNG = np.random.default_rng(17)
 _FLIPS = _RNG.integers(0, 2**63, PLACES, dtype=np.uint64)
@@ -119,12 +123,66 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch.column("text")):
-            sets, bounds = shingle_sets(part)
-            ids = batch["id"].take(pa.array(part.first + np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))))
-            yield pa.RecordBatch.from_pydict({"shingle": sets.view(np.int64), "id": ids})
+def _with_partner(percent: int):
+    def with_partner(met: pa.Table) -> pa.Table:
+        """The members that may be linked with a member of another group.
+
+        Two members meet in every bucket whose key they share; only the first
+        of these buckets counts the pair.
+        """
+        sketch = np.frombuffer(b"".join(met["sketch"].to_pylist()), np.uint16).reshape(-1, PLACES)
+        size = met["size"].to_numpy()
+        group = met["group"].combine_chunks().dictionary_encode().indices.to_numpy()
+        chunk, left_out = divmod(met["key"][0].as_py() >> 48, CHUNK)
+        equal = np.zeros((len(size), len(size)), np.uint8)
+        good = group[:, None] != group
+        good &= 100 * np.minimum(size[:, None], size) >= percent * np.maximum(size[:, None], size)
+        for i in range(PLACES // CHUNK):
+            here = np.zeros_like(equal)
+            for place in sketch.T[i * CHUNK : (i + 1) * CHUNK]:
+                here += place[:, None] == place
+            equal += here
+            if i < chunk:
+                good &= here < CHUNK - 1
+            elif i == chunk and left_out:
+                good &= here < CHUNK
+        good &= equal >= PLACES - MOST_APART
+        return met.select([*CELL, "id"]).filter(pa.array(good.any(axis=1)))
+
+    return with_partner
+
+
+def overlaps(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """(text, text): how many shingles both have, counted over ``width`` shingles at a time."""
+    text = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count > 1
+    text, column = text[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    text, column = text[order], column[order]
+    both = np.zeros((len(sets), len(sets)))
+    for start in range(0, int(shared.sum()), width):
+        a, b = np.searchsorted(column, [start, start + width])
+        has = np.zeros((len(sets), width), np.float32)
+        has[text[a:b], column[a:b] - start] = 1
+        both += has @ has.T
+    return both
+
+
+def _links(percent: int):
+    def links(met: pa.Table) -> pa.Table:
+        """Each text with the first one that it is linked with, directly or through others."""
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in met["shingles"]]
+        size, both = np.array([len(s) for s in sets]), overlaps(sets)
+        linked = 100 * both >= percent * (size[:, None] + size - both)
+        np.fill_diagonal(linked, True)
+        first, before = np.arange(len(sets)), None
+        while not np.array_equal(first, before):
+            before, first = first, np.where(linked, first, len(sets)).min(axis=1)
+        moved = np.flatnonzero(first != np.arange(len(sets)))
+        return pa.table({"a": met["id"].take(pa.array(first[moved])), "b": met["id"].take(pa.array(moved))})
+
+    return links
 
 
 def _confirm(percent: int):
@@ -152,10 +210,10 @@ def near_duplicates(
     without id is kept, with a null component. Other columns are ignored.
 
     Identical sets are joined first and compared as one. Every bucket then
-    links its members to its smallest one, and after that to the one with the
-    fewest shingles of its own. Members still apart are compared with each other
-    if what they share with anyone would suffice. So a large group of copies
-    costs about as many comparisons as it has members.
+    links its members to its smallest one. Where members are still apart, those
+    outside the smallest one's group are compared with all others, in blocks of
+    bounded size, and only links that join groups leave a task. So a large
+    group of copies makes about as many rows as it has members.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -171,72 +229,59 @@ def near_duplicates(
     shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
     met = keyed.join(shared.select("key", "low"), "key").checkpoint()
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) whose sketches and then whose full sets are close enough."""
-        a, b = (heads.select(F.col("id").alias(x), F.col("size").alias(f"{x}_size"), F.col("sketch").alias(f"{x}_sketch")) for x in "ab")
-        distance = F.expr(
-            f"size(filter(sequence(0, {PLACES - 1}), i -> substring(a_sketch, 2 * i + 1, 2) != substring(b_sketch, 2 * i + 1, 2)))"
-        )
-        close = (
-            pairs.distinct()
-            .join(a, "a")
-            .join(b, "b")
-            .filter(100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
-            .filter(distance <= MOST_APART)
-            .select("a", "b")
-            .checkpoint()
-        )
-        wanted = close.select(F.col("a").alias("id")).union(close.select("b")).distinct()
-        sets = rows.join(wanted, "id", "left_semi").mapInArrow(_sets, f"id {kind}, shingles binary")
-        return (
-            close.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("a_set")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("b_set")), "b")
-            .mapInArrow(_confirm(percent), f"a {kind}, b {kind}")
-            .distinct()
-            .checkpoint()
-        )
+    def shingles_of(wanted: DataFrame) -> DataFrame:
+        return rows.join(wanted.distinct(), "id", "left_semi").mapInArrow(_sets, f"id {kind}, shingles binary")
 
-    links = confirmed(met.filter("id > low").select(F.col("low").alias("a"), F.col("id").alias("b")))
+    a, b = (heads.select(F.col("id").alias(x), F.col("size").alias(f"{x}_size"), F.col("sketch").alias(f"{x}_sketch")) for x in "ab")
+    distance = F.expr(
+        f"size(filter(sequence(0, {PLACES - 1}), i -> substring(a_sketch, 2 * i + 1, 2) != substring(b_sketch, 2 * i + 1, 2)))"
+    )
+    close = (
+        met.filter("id > low")
+        .select(F.col("low").alias("a"), F.col("id").alias("b"))
+        .distinct()
+        .join(a, "a")
+        .join(b, "b")
+        .filter(100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
+        .filter(distance <= MOST_APART)
+        .select("a", "b")
+        .checkpoint()
+    )
+    sets = shingles_of(close.select(F.col("a").alias("id")).union(close.select("b")))
+    links = (
+        close.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("a_set")), "a")
+        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("b_set")), "b")
+        .mapInArrow(_confirm(percent), f"a {kind}, b {kind}")
+        .distinct()
+        .checkpoint()
+    )
     groups = connected_components(links, "a", "b")
 
-    def apart(members: DataFrame) -> DataFrame:
-        """Members (key, id, ...) of buckets that still hold several groups, with their ``group``."""
-        known = members.join(groups, members["id"] == groups["node"], "left")
-        known = known.select(*members.columns, F.coalesce("component", "id").alias("group"))
-        mixed = known.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g < h")
-        return known.join(mixed.select("key"), "key", "left_semi")
-
-    def possible(a: str, b: str) -> Column:
-        """Whether two members would be close enough if they had in common all that others have too."""
-        both = F.least(F.col(f"{a}.common"), F.col(f"{b}.common"))
-        return 100 * both >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size") - both)
-
-    left = apart(met.select("key", "id")).checkpoint()
-    if not left.isEmpty():
-        # shingles that only one of the members left has can't be in any overlap
-        shingles = rows.join(left.select("id").distinct(), "id", "left_semi").mapInArrow(_shingles, f"shingle bigint, id {kind}")
-        own = (
-            shingles.groupBy("shingle")
-            .agg(F.min("id").alias("id"), F.max("id").alias("last"))
-            .filter("id = last")
-            .groupBy("id")
-            .agg(F.count("*").alias("own"))
-        )
-        sized = heads.join(own, "id", "left").select("id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
-        sized = sized.filter(100 * F.col("common") >= percent * F.col("size"))
-        left = left.select("key", "id").join(sized, "id").checkpoint()
-        member = F.struct((F.col("size") - F.col("common")).alias("own"), "id", "size", "common", "group")
-        now = apart(left).select("key", member.alias("b"))
-        centre = now.groupBy("key").agg(F.min("b").alias("a"))
-        pairs = now.join(centre, "key").filter("a.group != b.group").filter(possible("a", "b"))
-        links = links.union(confirmed(pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))))
-        groups = connected_components(links, "a", "b")
-        now = apart(left).select("key", member.alias("b")).checkpoint()
-        others = now.select("key", F.col("b").alias("a"))
-        pairs = now.join(others, (now["key"] == others["key"]) & (F.col("a.group") < F.col("b.group")) & possible("a", "b"))
-        late = confirmed(pairs.select("a.id", "b.id").toDF("a", "b"))
-        if not late.isEmpty():
-            groups = connected_components(links.union(late), "a", "b")
+    known = met.join(groups, met["id"] == groups["node"], "left").select("key", "id", F.coalesce("component", "id").alias("group"))
+    mixed = known.groupBy("key").agg(F.min_by("group", "id").alias("main"), F.min("group").alias("g"), F.max("group").alias("h"))
+    apart = known.join(mixed.filter("g < h").select("key", "main"), "key").join(heads.select("id", "size", "sketch"), "id")
+    apart = apart.withColumn("in_main", F.col("group") == F.col("main")).checkpoint()
+
+    def blocks(members: Column) -> Column:
+        texts, shingles = F.count_if(members), F.sum(F.when(members, F.col("size")).otherwise(0))
+        return F.ceil(F.greatest(texts / BLOCK_TEXTS, shingles / BLOCK_SHINGLES)).cast("int")
+
+    counts = apart.groupBy("key").agg(blocks(F.col("in_main")).alias("mains"), blocks(~F.col("in_main")).alias("others"))
+    # blocks are numbered from the others on; each of them meets every other block
+    block = F.expr("int(if(in_main, others + pmod(xxhash64(id), mains), pmod(xxhash64(id), others)))")
+    partners = F.expr("filter(sequence(0, others + mains - 1), i -> i != block and least(i, block) < others)")
+    cells = (
+        apart.join(counts, "key")
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(partners))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .select(*CELL, "id", "group", "size", "sketch")
+    )
+    likely = cells.groupBy(*CELL).applyInArrow(_with_partner(percent), f"key bigint, low int, high int, id {kind}").checkpoint()
+    late = likely.join(shingles_of(likely.select("id")), "id").groupBy(*CELL).applyInArrow(_links(percent), f"a {kind}, b {kind}")
+    late = late.distinct().checkpoint()
+    if not late.isEmpty():
+        groups = connected_components(links.union(late), "a", "b")
 
     classes = (
         heads.select("same", F.col("id").alias("head"))

@@ -63,7 +63,9 @@ def test_near_copies_match_brute_force(spark, odd_docs):
     assert sorted(r["doc_id"] or 0 for r in near_text.keep_one_copy(docs).collect()) == [0, 1, 4, 5, 6, 7, 9]
 
 
-def test_copies_of_copies_are_all_compared(spark):
+@pytest.mark.parametrize("block_texts", [1_000, 7])
+def test_copies_of_copies_are_all_compared(spark, monkeypatch, block_texts):
+    monkeypatch.setattr(near_text, "BLOCK_TEXTS", block_texts)
     base, rng, texts = words(4, 100), random.Random(5), []
     for i in range(60):
         own = list(base)
@@ -80,6 +82,15 @@ def test_copies_of_copies_are_all_compared(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(group))
 
 
+def test_overlaps_count_shared_shingles_across_widths():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 60, n)).astype(np.uint64) for n in (0, 5, 30, 80, 80)]
+    expected = [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+    got = near_text.overlaps(sets, width=7)
+    np.fill_diagonal(got, [len(s) for s in sets])
+    assert got.tolist() == expected
+
+
 def left_over(texts, length):
     seen, out = set(), {}
     for i, text in sorted(texts):
