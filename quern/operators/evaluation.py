@@ -199,6 +199,55 @@ def approx_roc_curve(
     return out.drop(ALL) if synthetic else out
 
 
+def class_report(scored: DataFrame, group: str, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Per group and class: ``n_label, n_predicted, n_correct, precision, recall, f1``.
+
+    Groups with a label or prediction that is no whole number from 0 on are not
+    classifiers and are left out. Ratios over no rows are null.
+    """
+    whole = [(F.col(c) >= 0) & (F.col(c) % 1 == 0) for c in (label, prediction)]
+    classifiers = scored.groupBy(group).agg(F.every(F.coalesce(whole[0] & whole[1], F.lit(False))).alias("ok")).filter("ok")
+    pairs = scored.join(classifiers, group, "left_semi").groupBy(group, label, prediction).agg(F.count("*").alias("n"))
+    none, both = F.lit(0).cast("long"), F.when(F.col(label) == F.col(prediction), F.col("n")).otherwise(0)
+    sides = F.stack(F.lit(2), F.col(label), F.col("n"), none, both, F.col(prediction), none, F.col("n"), none)
+    counts = pairs.select(group, sides.alias("class", "n_label", "n_predicted", "n_correct")).groupBy(group, "class")
+    return counts.agg(*[F.sum(c).alias(c) for c in ("n_label", "n_predicted", "n_correct")]).select(
+        "*",
+        F.try_divide("n_correct", "n_predicted").alias("precision"),
+        F.try_divide("n_correct", "n_label").alias("recall"),
+        (2 * F.col("n_correct") / (F.col("n_label") + F.col("n_predicted"))).alias("f1"),
+    )
+
+
+def best_cutoff(scored: DataFrame, group: str, score: str = "margin", label: str = "label") -> DataFrame:
+    """Per group the logged score with the highest F1 if rows from it on are called positive.
+
+    Ties go to the higher score. ``f1_at_zero`` calls rows above 0 positive. All
+    columns are null for groups without positives; null scores are left out.
+    """
+    counts = score_counts(scored, [group], score, label)
+    above = F.col(score) > 0
+    totals = counts.groupBy(group).agg(
+        F.sum("pos").alias("n_pos"),
+        F.sum("neg").alias("n_neg"),
+        F.sum(F.when(above, F.col("pos")).otherwise(0)).alias("pos_above"),
+        F.sum(F.when(above, F.col("neg")).otherwise(0)).alias("neg_above"),
+    )
+    below = sums_below(counts, [group], score, ["pos", "neg"]).join(totals, group)
+    hit, called = F.col("n_pos") - F.col("pos_below"), F.col("n_pos") + F.col("n_neg") - F.col("pos_below") - F.col("neg_below")
+    choice = F.struct(
+        (2 * hit / (called + F.col("n_pos"))).alias("f1"),
+        F.col(score).alias("cutoff"),
+        (hit / called).alias("precision"),
+        (hit / F.col("n_pos")).alias("recall"),
+    )
+    at_zero = 2 * F.col("pos_above") / (F.col("pos_above") + F.col("neg_above") + F.col("n_pos"))
+    best = below.groupBy(group).agg(
+        F.max(F.when(F.col("n_pos") > 0, choice)).alias("best"), F.max(F.when(F.col("n_pos") > 0, at_zero)).alias("f1_at_zero")
+    )
+    return best.select(group, "best.cutoff", "best.f1", "best.precision", "best.recall", "f1_at_zero")
+
+
 def repeated_rows(scored: DataFrame, group_cols: Sequence[str], key: str) -> DataFrame:
     """Per group, the rows beyond the first for each repeated ``key`` (extra copies)."""
     per_key = scored.groupBy(*group_cols, key).agg(F.count(F.lit(1)).alias("_c"))

@@ -63,6 +63,28 @@ def model_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 per class of each classifier, to see which classes it confuses."""
+    return ev.class_report(_log(spark, data_dir).select("model", "label", "prediction"), "model")
+
+
+def margin_cutoff_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The margin that best separates each model's classes, compared with cutting at zero."""
+    return ev.best_cutoff(_log(spark, data_dir).select("model", "label", "margin"), "model")
+
+
+MODEL_CLASS_REPORT_SQL = """
+WITH ok AS (
+  SELECT model FROM scored_examples GROUP BY model
+  HAVING bool_and(label >= 0 AND label = floor(label) AND prediction >= 0 AND prediction = floor(prediction))),
+sides AS (
+  SELECT model, label AS class, 1 AS l, 0 AS p, CASE WHEN label = prediction THEN 1 ELSE 0 END AS c FROM scored_examples
+  UNION ALL SELECT model, prediction, 0, 1, 0 FROM scored_examples)
+SELECT model, class, CAST(sum(l) AS BIGINT) AS n_label, CAST(sum(p) AS BIGINT) AS n_predicted, CAST(sum(c) AS BIGINT) AS n_correct,
+       sum(c) / nullif(sum(p), 0) AS precision, sum(c) / nullif(sum(l), 0) AS recall, 2 * sum(c) / (sum(l) + sum(p)) AS f1
+FROM sides WHERE model IN (SELECT model FROM ok) GROUP BY model, class
+"""
+
 MODEL_ACCURACY_SQL = """
 SELECT model, CAST(count(*) AS BIGINT) AS n, avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS accuracy
 FROM scored_examples GROUP BY model
@@ -95,6 +117,22 @@ SELECT model, CAST(sum(pos) AS BIGINT) AS n_pos, CAST(sum(neg) AS BIGINT) AS n_n
 FROM ({MARGIN_COUNTS_SQL}) x GROUP BY model
 """
 
+MARGIN_CUTOFF_REPORT_SQL = f"""
+WITH points AS (
+  SELECT model, margin, n_pos, n_pos - pos_below AS tp, n_neg - neg_below AS fp,
+         2 * (n_pos - pos_below) / (2 * n_pos - pos_below + n_neg - neg_below) AS f1
+  FROM ({MARGIN_COUNTS_SQL}) x),
+best AS (SELECT * FROM points QUALIFY row_number() OVER (PARTITION BY model ORDER BY f1 DESC, margin DESC) = 1),
+zero AS (
+  SELECT model, 2 * count(*) FILTER (margin > 0 AND label = 1)
+         / (count(*) FILTER (margin > 0) + count(*) FILTER (label = 1)) AS f1_at_zero
+  FROM scored_examples WHERE margin IS NOT NULL GROUP BY model)
+SELECT model, CASE WHEN n_pos > 0 THEN margin END AS cutoff, CASE WHEN n_pos > 0 THEN f1 END AS f1,
+       CASE WHEN n_pos > 0 THEN tp / (tp + fp) END AS precision, CASE WHEN n_pos > 0 THEN tp / n_pos END AS recall,
+       CASE WHEN n_pos > 0 THEN f1_at_zero END AS f1_at_zero
+FROM best JOIN zero USING (model)
+"""
+
 MODEL_ROC_CURVE_SQL = f"""
 SELECT model, CAST(margin AS DOUBLE) AS threshold,
        CASE WHEN n_pos > 0 AND n_neg > 0 THEN (n_neg - neg_below) / n_neg END AS fpr,

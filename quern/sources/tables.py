@@ -7,10 +7,12 @@ directory. ``read_text_lines`` turns raw text files into the same shape.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quern.sinks.fs import ensure_checkpoint_dir
+
 LINE_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -35,18 +37,30 @@ def read_lines_under(spark: SparkSession, data_dir: str, table: str, prefix: str
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files under ``path`` as ``path, line_no, value``.
+    """Text files under ``path`` as ``path, line_no, value``, large files read by many tasks.
 
-    Each file is read whole and split on newlines inside one task, so line
-    numbers are exact; suits the many-small-files layout of landing folders.
+    Lines end at ``\\n``, ``\\r\\n`` or a lone ``\\r``, which ``value`` leaves out. Spark
+    deals out each file in splits. A line's number is its place in its split plus
+    the lines of the file's earlier splits, so no line is shuffled. The lines
+    are checkpointed first, as another scan could cut the files elsewhere.
     """
-    raw = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("_text")
+    ensure_checkpoint_dir(spark)
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_id"),
+        "value",
+    )
+    lines = lines.checkpoint()
+    splits = lines.groupBy("path", "_split").agg(F.min("_id").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))).drop("_lines")
+    return lines.join(splits, ["path", "_split"]).select(
+        "path", (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "value"
     )
-    body = F.regexp_replace("_text", r"\n\z", "")
-    return raw.select(
-        "path",
-        F.posexplode(F.when(F.col("_text") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n"))).alias(
-            "pos", "value"
-        ),
-    ).select("path", (F.col("pos") + 1).cast("long").alias("line_no"), "value")
+
+
+def lines_by_service(spark: SparkSession, path: str) -> DataFrame:
+    """Numbered lines of log files kept as ``service=<name>/<file>`` under ``path``."""
+    service = F.regexp_extract("path", "/service=([^/]+)/[^/]*$", 1)
+    return read_text_lines(spark, path).select(service.alias("service"), "line_no", "value")

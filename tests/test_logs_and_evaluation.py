@@ -12,6 +12,8 @@ CASES = [
     (evaluation.model_auc, evaluation.MODEL_AUC_SQL),
     (evaluation.model_roc_curve, evaluation.MODEL_ROC_CURVE_SQL),
     (evaluation.model_evaluation_report, evaluation.MODEL_EVALUATION_REPORT_SQL),
+    (evaluation.model_class_report, evaluation.MODEL_CLASS_REPORT_SQL),
+    (evaluation.margin_cutoff_report, evaluation.MARGIN_CUTOFF_REPORT_SQL),
 ]
 
 

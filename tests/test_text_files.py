@@ -14,11 +14,34 @@ def test_read_text_lines_numbers_lines(spark, scratch_dir):
     # Made-up log lines, with a trailing carriage return and no final newline.
     _write(f"{scratch_dir}/logs/a.log", "x - y\r\n+ z\n\nlast")
     rows = sorted((r.line_no, r.value) for r in read_text_lines(spark, f"{scratch_dir}/logs").collect())
-    assert rows == [(1, "x - y\r"), (2, "+ z"), (3, ""), (4, "last")]
+    assert rows == [(1, "x - y"), (2, "+ z"), (3, ""), (4, "last")]
     prof = jobs.line_profile_from_files(spark, f"{scratch_dir}/logs").first()
     assert prof.text == "Lines with -: 1, Lines with +: 1"
 
 
+def test_line_numbers_do_not_depend_on_splits(spark, scratch_dir):
+    # Made-up lines with every kind of line end, blank lines and wide characters.
+    ends = ["\n", "\r\n", "\r"]
+    values = ["é" * (i % 7) + "x" * (i % 5) for i in range(400)]
+    # a blank line after a lone \r would read as one \r\n
+    text = "".join(v + ("\r\n" if i % 3 == 2 and not values[(i + 1) % 400] else ends[i % 3]) for i, v in enumerate(values))
+    _write(f"{scratch_dir}/split/a.log", text)
+    _write(f"{scratch_dir}/split/b.log", "one\n")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for size in ("53b", "64b", "1m"):
+            for k in before:
+                spark.conf.set(k, size)
+            assert spark.read.text(f"{scratch_dir}/split/a.log").rdd.getNumPartitions() > 1 or size == "1m"
+            rows = read_text_lines(spark, f"{scratch_dir}/split").collect()
+            a = sorted((r.line_no, r.value) for r in rows if r.path.endswith("a.log"))
+            assert a == list(enumerate(values, 1))
+            assert [(r.line_no, r.value) for r in rows if r.path.endswith("b.log")] == [(1, "one")]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_recommend_from_files_writes_sorted_report(spark, scratch_dir):
     # Made-up ratings: users 2 and 10 like different items; one malformed line.
     lines = []
