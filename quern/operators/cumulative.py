@@ -51,7 +51,7 @@ def sums_below(
         "_bucket",
         *[F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0)).alias(f"_o_{c}") for c in value_cols],
     )
-    joined = attach_small(bucketed, offsets, group_cols + ["_bucket"], max_rows=200_000)
+    joined = attach_small(bucketed, offsets, group_cols + ["_bucket"])
     within = Window.partitionBy(*group_cols, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     out = joined
     for c in value_cols:

@@ -2,10 +2,9 @@
 
 A per-group aggregate (one row per dataset, per model, per partition …) is
 usually tiny, and shipping it to every task avoids shuffling the large side
-by a key that may hold most of its rows. The size is checked, not assumed:
-the small side is materialised with a row cap, and when it turns out larger
-than the cap the join falls back to an ordinary shuffle join, which adaptive
-execution can still split when a key is skewed.
+by a key that may hold most of its rows. The aggregate is written to the
+shared folder first: Spark then knows its true size when it plans the join,
+and broadcasts it only below ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
@@ -13,24 +12,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-DEFAULT_MAX_ROWS = 100_000
+from quern.sinks.fs import fresh_dir
 
 
-def attach_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    max_rows: int = DEFAULT_MAX_ROWS,
-) -> DataFrame:
-    """Join ``small`` onto ``big``, broadcasting it only if it has at most ``max_rows`` rows."""
+def attach_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``small`` onto ``big``.
+
+    ``small`` is computed once, so approximate values in it (quantiles, say)
+    are the same wherever the result is used.
+    """
     if not on:
         raise ValueError("attach_small needs join keys")
-    rows = small.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        spark = big.sparkSession
-        local = F.broadcast(spark.createDataFrame(rows, schema=small.schema))
-        return big.join(local, list(on), how)
-    return big.join(small, list(on), how)
+    spark = big.sparkSession
+    path = fresh_dir(spark, "small")
+    small.write.parquet(path)
+    return big.join(spark.read.schema(small.schema).parquet(path), list(on), how)

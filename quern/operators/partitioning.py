@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` over at least ``min_partitions`` partitions (default: the session's parallelism).
+def spread(df: DataFrame, least: int = 8) -> DataFrame:
+    """``df`` over at least ``least`` partitions.
 
     Iterative trainers scan the same persisted rows many times; a table read
     from a single file would otherwise be processed by one task on every pass.
     A one-off round-robin shuffle is cheap next to those passes, and inputs
-    that already span enough partitions are left untouched.
+    that already span enough partitions are left untouched. The number doesn't
+    follow the session, so the layout is the same on every cluster.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    return df if df.rdd.getNumPartitions() >= least else df.repartition(least)

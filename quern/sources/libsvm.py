@@ -51,10 +51,10 @@ def classify_libsvm_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_dataset_size(parsed: DataFrame, max_datasets: int = 100_000) -> DataFrame:
+def with_dataset_size(parsed: DataFrame) -> DataFrame:
     """Attach ``size`` = the largest 1-based index over each dataset's valid lines."""
     sizes = parsed.groupBy("dataset").agg(F.max("_max_index").cast("int").alias("size"))
-    return attach_small(parsed, sizes, ["dataset"], max_rows=max_datasets)
+    return attach_small(parsed, sizes, ["dataset"])
 
 
 def parse_libsvm_lines(lines: DataFrame, keep_dataset: bool = False) -> DataFrame:
