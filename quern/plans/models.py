@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quern.operators import models
 from quern.operators.split import split_train_test as hash_split_train_test
 from quern.operators.split import split_train_validation_test as hash_split_three
+from quern.operators.tree_rules import explain_tree
 from quern.sinks import fs
 from quern.sinks.files import write_predictions
 from quern.sinks.models import load_model, save_model
@@ -51,6 +52,11 @@ def tree_classifier_predictions(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(out)
 
 
+def tree_explain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of the fault tree, with the training rows that reach each."""
+    return explain_tree(fault_tree(spark, data_dir), fault_rows(spark, data_dir))
+
+
 def forest_classifier_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 20-tree forest (sqrt features per node) trained on the churn rows, predicting the same rows."""
     rows = labelled.parse_labelled_lines(read_lines_under(spark, data_dir, "labelled_lines", CHURN_TRAIN))
