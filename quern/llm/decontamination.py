@@ -33,8 +33,6 @@ WINDOW, STRIDE = 24, 12
 LEAST_COSINE = 0.2
 #: Least share of a passage's words found in order, and of its answer's words found at all.
 LEAST_IN_ORDER, LEAST_ANSWER = 0.6, 0.5
-#: Words more frequent than this say nothing about what a text is about.
-COMMON = 1 / 10_000
 #: Passages searched for at once; more are searched for in turns, so each turn's index has a bounded size.
 PASSAGES_AT_ONCE = 10_000
 
@@ -64,10 +62,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
 
 
 def word_weights(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """A weight per word bucket from its count in all of ``docs``; common words weigh nothing."""
-    counts = summed(docs.select(text_col), _count_words)
-    share = (counts + 1) / max(1.0, counts.sum())
-    return np.maximum(0, np.log(COMMON / share)) if counts.sum() > 1 / COMMON else np.ones(BUCKETS)
+    """A weight per word bucket from its count in all of ``docs``.
+
+    Every word weighs something: a passage that many documents contain makes its own words common.
+    """
+    counts = summed(docs.select(text_col), _count_words) + 1
+    return np.log(counts.sum() / counts)
 
 
 def singular_vectors(texts: DataFrame, weight: np.ndarray, row: np.ndarray, size: int, rank: int = RANK, turns: int = 3) -> np.ndarray:

@@ -207,6 +207,16 @@ def test_reworded_passages_are_found(spark):
     assert decontamination.drop_contaminated(docs, benchmark).count() == 32
 
 
+def test_passages_that_many_documents_contain_are_found(spark):
+    letters = str.maketrans("0123456789", "abcdefghij")
+    item = " ".join(words(21, 40, "v"))
+    docs = [(i, " ".join(words(i + 100, 300)) + (" " + item if i % 3 == 0 else "")) for i in range(60)]
+    docs = spark.createDataFrame([(i, t.translate(letters)) for i, t in docs], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item.translate(letters))], "item_id long, text string")
+    found = decontamination.find_contamination(docs, benchmark).collect()
+    assert sorted(r["doc_id"] for r in found) == list(range(0, 60, 3))
+
+
 def test_classifiers_on_held_out_documents(spark, sf01):
     for query, label in ((quality.quality_scores, "quality"), (toxicity.toxicity_scores, "toxic")):
         rows = query(spark, sf01).join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id").filter("held_out").collect()
