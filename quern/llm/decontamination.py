@@ -1,16 +1,17 @@
 """Find documents that contain benchmark passages, also reworded ones.
 
 Passages and documents are compared by meaning first: windows of words, weighted
-by how rare these are in the corpus, are projected onto the leading singular
-vectors of the benchmark. Windows that point the same way as a passage are then
-read closely: enough of the passage's words must follow in the same order, and
-its answer must be there.
+by how rare these are in the corpus, are projected onto the singular vectors of
+the benchmark, a group of passages at a time. Windows that point the same way as
+a passage are then read closely: enough of the passage's words must follow in
+the same order, and its answer must be there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -20,13 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.llm.tables import summed
-from quern.llm.textbytes import LETTER_RUNS, TextSlice, sums_by_text, text_slices, tokens
+from quern.llm.textbytes import LETTER_RUNS, TextSlice, text_slices, tokens
 from quern.sources.tables import read_table
 
 #: Words are counted in this many buckets, by hash.
 BUCKETS = 1 << 16
-#: Singular vectors kept.
-RANK = 192
+#: Most passages that share singular vectors. There are as many vectors as passages, so none loses a part.
+GROUP = 192
 #: Words in a window of a document, and how far apart windows start.
 WINDOW, STRIDE = 24, 12
 #: Least cosine of a window and a passage that are read closely.
@@ -37,13 +38,20 @@ LEAST_IN_ORDER, LEAST_ANSWER = 0.6, 0.5
 PASSAGES_AT_ONCE = 10_000
 
 
-class PassageIndex(NamedTuple):
-    """``row[bucket]`` is a word's row of ``basis``, whose last row (zeros) stands for all other words."""
+class PassageGroup(NamedTuple):
+    """Passages from number ``first`` on. ``row[bucket]`` is a word's row of ``basis``; zeros stand for all other words."""
 
-    weight: np.ndarray
+    first: int
     row: np.ndarray
     basis: np.ndarray
     vectors: np.ndarray
+
+
+class PassageIndex(NamedTuple):
+    """The groups' passages, with the words of each and of its answer, and a weight per word bucket."""
+
+    weight: np.ndarray
+    groups: list[PassageGroup]
     ids: list
     words: list[list[int]]
     answers: list[list[int]]
@@ -70,41 +78,24 @@ def word_weights(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return np.log(counts.sum() / counts)
 
 
-def singular_vectors(texts: DataFrame, weight: np.ndarray, row: np.ndarray, size: int, rank: int = RANK, turns: int = 3) -> np.ndarray:
-    """The leading right singular vectors of the weighted word counts of ``texts`` (one column of text).
-
-    Randomised subspace iteration: every turn multiplies a random start by the
-    matrix and back, partition by partition.
-    """
-    rank = min(rank, size)
-    basis = np.linalg.qr(np.random.default_rng(23).normal(size=(size, rank)))[0]
-    for _ in range(turns):
-
-        def there_and_back(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> np.ndarray:
-            total = np.zeros((size + 1, rank))
-            table = np.vstack([basis, np.zeros(rank)])
-            for batch in batches:
-                for part in text_slices(batch.column(0)):
-                    found = tokens(part, LETTER_RUNS)
-                    bucket = _buckets(found.hashes)
-                    at, value = row[bucket], weight[bucket][:, None]
-                    projected = sums_by_text(value * table[at], found.bounds)
-                    np.add.at(total, at, value * np.repeat(projected, np.diff(found.bounds), axis=0))
-            return total[:-1]
-
-        basis = np.linalg.svd(summed(texts, there_and_back).reshape(size, rank), full_matrices=False)[0]
-    return basis
+def group_passages(words: list[list[int]], weight: np.ndarray, first: int) -> PassageGroup:
+    """Unit vectors of passages over the right singular vectors of their weighted word counts."""
+    passage = np.repeat(np.arange(len(words)), [len(w) for w in words])
+    used, at = np.unique(_buckets(np.concatenate([np.array(w, np.uint64) for w in words])), return_inverse=True)
+    counts = np.zeros((len(words), len(used)))
+    np.add.at(counts, (passage, at), weight[used[at]])
+    left, size, right = np.linalg.svd(counts, full_matrices=False)
+    vectors = left * size
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    row = np.full(BUCKETS + 1, len(used), np.int32)
+    row[used] = np.arange(len(used))
+    basis = np.vstack([weight[used][:, None] * right.T, np.zeros(len(right))])
+    return PassageGroup(first, row, basis.astype(np.float32), vectors.astype(np.float32))
 
 
-def build_index(passages: DataFrame, weight: np.ndarray, rank: int = RANK) -> PassageIndex:
+def build_index(passages: DataFrame, weight: np.ndarray) -> PassageIndex:
     """Index ``id, text, answer`` rows. Without an answer, the rarest quarter of the words takes its place."""
-    present = summed(passages.select("text"), _count_words)
-    used = np.flatnonzero((present > 0) & (weight > 0))
-    row = np.full(BUCKETS, len(used), np.int32)
-    row[used] = np.arange(len(used))
-    basis = singular_vectors(passages.select("text"), weight, row, len(used), rank) if len(used) else np.zeros((0, 1))
-    basis = np.vstack([basis, np.zeros(basis.shape[1])]).astype(np.float32)
-    ids, words, answers, vectors = [], [], [], []
+    ids, words, answers = [], [], []
     for p in passages.orderBy("id").collect():
         texts = [p["text"] or "", p["answer"] or ""]
         found = tokens(next(text_slices(pa.array(["\n".join(texts)]))), LETTER_RUNS).hashes
@@ -112,15 +103,12 @@ def build_index(passages: DataFrame, weight: np.ndarray, rank: int = RANK) -> Pa
         own = found[: len(found) - len(asked)]
         if not len(own):
             continue
-        value = weight[_buckets(own)]
         ids.append(p["id"])
         words.append(own.tolist())
-        rarest = own[np.argsort(-value, kind="stable")[: max(1, len(own) // 4)]]
+        rarest = own[np.argsort(-weight[_buckets(own)], kind="stable")[: max(1, len(own) // 4)]]
         answers.append((asked if len(asked) else rarest).tolist())
-        vectors.append((value[:, None] * basis[row[_buckets(own)]]).sum(0))
-    vectors = np.array(vectors, np.float32).reshape(len(ids), basis.shape[1])
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return PassageIndex(weight, row, basis, vectors, ids, words, answers)
+    groups = [group_passages(words[at : at + GROUP], weight, at) for at in range(0, len(words), GROUP)]
+    return PassageIndex(weight, groups, ids, words, answers)
 
 
 def common_in_order(a: list[int], b: list[int]) -> int:
@@ -139,32 +127,34 @@ def common_in_order(a: list[int], b: list[int]) -> int:
 def find_in_slice(part: TextSlice, index: PassageIndex) -> dict[tuple[int, int], tuple[float, float]]:
     """For each text and passage that match: the best cosine, and the share of the passage's words in order."""
     found = tokens(part, LETTER_RUNS)
-    bucket = _buckets(found.hashes)
-    weight, row = index.weight[bucket], index.row[bucket]
-    known = row < len(index.basis) - 1
-    mass = weight * weight
-    all_mass, known_mass = (np.append(0, np.cumsum(m)) for m in (mass, mass * known))
-    count = np.diff(found.bounds)
-    per_text = np.where(count > 0, 1 + np.maximum(0, -(-(count - WINDOW) // STRIDE)), 0)
-    text = np.repeat(np.arange(len(count)), per_text)
-    number = np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-    start = found.bounds[text] + number * STRIDE
+    bucket = np.append(_buckets(found.hashes), BUCKETS)  # the last stands for no word
+    mass = np.append(0, np.cumsum(index.weight[bucket[:-1]] ** 2))
+    # a window is two steps long, so each step is projected once for both windows it is in
+    steps = -(-np.diff(found.bounds) // STRIDE)
+    first_step = np.cumsum(steps) - steps
+    step_text = np.repeat(np.arange(len(steps)), steps)
+    step_start = found.bounds[step_text] + (np.arange(len(step_text)) - first_step[step_text]) * STRIDE
+    step_end = np.minimum(step_start + STRIDE, found.bounds[step_text + 1])
+    last = np.append(step_text[1:] != step_text[:-1], True)[: len(step_text)]
+    windows = np.flatnonzero(~last | (steps[step_text] == 1))
+    text, start = step_text[windows], step_start[windows]
     end = np.minimum(start + WINDOW, found.bounds[text + 1])
-    size = all_mass[end] - all_mass[start]
-    # no cosine can exceed the part of a window that the benchmark has words for
-    hopeful = np.flatnonzero((known_mass[end] - known_mass[start] >= LEAST_COSINE**2 * size) & (size > 0))
+    size = np.sqrt(mass[end] - mass[start])
     out: dict[tuple[int, int], tuple[float, float]] = {}
-    for at in range(0, len(hopeful), 4096):
-        some = hopeful[at : at + 4096]
-        inside = start[some][:, None] + np.arange(WINDOW)
-        valid = inside < end[some][:, None]
-        window, place = np.nonzero(valid & known[np.minimum(inside, len(known) - 1)])
-        word = inside[window, place]
-        values = weight[word].astype(np.float32)[:, None] * index.basis[row[word]]
-        vectors = sums_by_text(values, np.searchsorted(window, np.arange(len(some) + 1)))
-        cosine = vectors @ index.vectors.T / np.sqrt(size[some])[:, None]
+    for at, group in product(range(0, len(windows), 4096), index.groups):
+        some = np.arange(at, min(at + 4096, len(windows)))
+        begin, stop = windows[some[0]], min(windows[some[-1]] + 2, len(step_text))
+        inside = step_start[begin:stop] + np.arange(STRIDE)[:, None]
+        rows = group.row[bucket[np.where(inside < step_end[begin:stop], inside, -1)]]
+        sums = np.zeros((stop - begin + 1, group.basis.shape[1]), np.float32)
+        for r in rows:
+            sums[:-1] += group.basis[r]
+        one = windows[some] - begin
+        vectors = sums[one] + sums[np.where(last[windows[some]], -1, one + 1)]
+        cosine = vectors @ group.vectors.T / size[some][:, None]
         for w, p in zip(*np.nonzero(cosine >= LEAST_COSINE), strict=True):
-            key, words = (int(text[some[w]]), int(p)), index.words[p]
+            number = group.first + int(p)
+            key, words = (int(text[some[w]]), number), index.words[number]
             if key in out and out[key][1] == 1:
                 continue
             low = max(found.bounds[key[0]], start[some[w]] - len(words))
@@ -173,7 +163,7 @@ def find_in_slice(part: TextSlice, index: PassageIndex) -> dict[tuple[int, int],
             there = set(near)
             if sum(map(there.__contains__, words)) < LEAST_IN_ORDER * len(words):
                 continue
-            share, answer = common_in_order(words, near) / len(words), index.answers[p]
+            share, answer = common_in_order(words, near) / len(words), index.answers[number]
             if share >= LEAST_IN_ORDER and sum(map(there.__contains__, answer)) >= LEAST_ANSWER * len(answer):
                 out[key] = max(out.get(key, (0.0, 0.0)), (float(cosine[w, p]), share), key=lambda x: x[::-1])
     return out

@@ -217,6 +217,16 @@ def test_passages_that_many_documents_contain_are_found(spark):
     assert sorted(r["doc_id"] for r in found) == list(range(0, 60, 3))
 
 
+def test_verbatim_passages_of_a_large_benchmark_are_found(spark):
+    letters = str.maketrans("0123456789", "abcdefghij")
+    items = [(i, " ".join(words(i + 1000, 150)).translate(letters)) for i in range(3000)]
+    docs = [(i, f"{' '.join(words(i + 10_000, 100)).translate(letters)} {text}") for i, text in items[::30]]
+    found = decontamination.find_contamination(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(i, i) for i, _ in docs]
+
+
 def test_classifiers_on_held_out_documents(spark, sf01):
     for query, label in ((quality.quality_scores, "quality"), (toxicity.toxicity_scores, "toxic")):
         rows = query(spark, sf01).join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id").filter("held_out").collect()
