@@ -1,6 +1,7 @@
 """Group embeddings that point almost the same way, by searching a proximity graph.
 
-Vectors of one label are dealt to overlapping cells. In each cell, overlapping
+Vectors of one label are dealt to overlapping cells: each to every cell that a
+vector within range of it could be closest to, so no pair is kept apart. In each cell, overlapping
 shards get a robust-pruned neighbour graph each; the union of their adjacency
 lists is searched from the shards' medoids. A search walks greedily to the
 vector it is for, then spreads over everything within range.
@@ -50,6 +51,26 @@ def fit_centres(x: np.ndarray, count: int, turns: int = 6) -> np.ndarray:
     return centres
 
 
+def cells_in_reach(x: np.ndarray, centres: np.ndarray, least: float) -> np.ndarray:
+    """(vector, centre): whether a vector with a cosine of at least ``least`` to this one can have that closest centre.
+
+    Such a vector is nearer to centre c than to this one's own centre o only if
+    this one's products with o and c differ by at most |o - c| times the sine of
+    the widest angle in range.
+    """
+    near = x @ centres.T
+    own = near.argmax(1)
+    apart = np.sqrt(np.maximum(0, ((centres[:, None] - centres) ** 2).sum(2)))
+    return near.max(1, keepdims=True) - near <= np.sqrt(1 - max(least, 0) ** 2) * apart[own] + 1e-9
+
+
+def useful_centres(x: np.ndarray, count: int, least: float) -> np.ndarray:
+    """Centres of cells for vectors like ``x``; only one if overlapping cells would take more comparisons than one."""
+    centres = fit_centres(x, count)
+    cells = np.mean([cells_in_reach(part, centres, least).sum(1).mean() for part in np.array_split(x, 1 + len(x) // 5_000)])
+    return centres if cells**2 < len(centres) else centres[:1]
+
+
 def pruned_neighbours(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Edges (from, to) of a robust-pruned graph over the rows of one shard.
 
@@ -194,14 +215,17 @@ def _search(least: float):
         """Links a cell's vectors have here, weighted by copies, and the smallest id each reaches."""
         rows = rows.sort_by("id")
         x, ids, copies = _vectors(rows["unit"]), rows["id"].to_numpy(), rows["copies"].to_numpy()
-        own = np.array(rows["cells"].to_pylist())
         cell, i, j = (rows[c][0].as_py() for c in ("cell", "i", "j"))
+        cells = rows["cells"].to_pylist()
+        earlier = np.zeros((len(ids), cell), bool)
+        for own, row in zip(cells, earlier, strict=True):
+            row[[c for c in own if c < cell]] = True
+        earlier = np.packbits(earlier, axis=1)
         block = rows["block"].to_numpy()
         links, parent = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for a, b in links_in_cell(x, least):
             # a pair that shares several cells or blocks counts in the first of them only
-            shared = np.where((own[a][:, :, None] == own[b][:, None, :]).any(2), own[a], np.iinfo(np.int64).max).min(1)
-            here = (shared == cell) & ((i == j) | (block[a] != block[b]))
+            here = ~(earlier[a] & earlier[b]).any(1) & ((i == j) | (block[a] != block[b]))
             links += np.bincount(a[here], copies[b[here]], len(ids)).astype(np.int64)
             parent = smallest_reachable(ids, parent, a, b)
         return pa.table({"id": ids, "links": links, "low": ids[parent]})
@@ -242,26 +266,28 @@ def link_vectors(
     for r in heads.orderBy("same").limit(SAMPLE).select("label", "unit").collect():
         sample.setdefault(r["label"], []).append(bytes(r["unit"]))
     centres = {
-        label: fit_centres(np.stack([np.frombuffer(u) for u in units]), min(MOST_CELLS, -(-sizes[label] // CELL)))
+        label: useful_centres(np.stack([np.frombuffer(u) for u in units]), min(MOST_CELLS, -(-sizes[label] // CELL)), least)
         for label, units in sample.items()
     }
     shared = spark.sparkContext.broadcast(centres)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = []
-            for label, unit in zip(batch["label"].to_pylist(), batch["unit"].to_pylist(), strict=True):
-                known = shared.value.get(label)
-                near = [0] if known is None else nearest_centres(np.frombuffer(unit)[None], known)[0].tolist()
-                cells.append((near * 2)[:2])
+            labels, cells = np.array(batch["label"].to_pylist(), object), np.full(batch.num_rows, None)
+            for label in set(labels):
+                rows, known = np.flatnonzero(labels == label), shared.value.get(label)
+                x = _vectors(batch["unit"].take(pa.array(rows)))
+                reach = np.ones((len(x), 1), bool) if known is None else cells_in_reach(x, known, least)
+                for row, own in zip(rows, reach, strict=True):
+                    cells[row] = np.flatnonzero(own).tolist()
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(cells, pa.list_(pa.int64()))], [*batch.schema.names, "cells"]
+                [*batch.columns, pa.array(cells.tolist(), pa.list_(pa.int64()))], [*batch.schema.names, "cells"]
             )
 
     dealt = (
         heads.select("id", "label", "unit", "copies")
         .mapInArrow(deal, "id bigint, label string, unit binary, copies bigint, cells array<bigint>")
-        .withColumn("cell", F.explode(F.array_distinct("cells")))
+        .withColumn("cell", F.explode("cells"))
         .checkpoint()
     )
     blocks = dealt.groupBy("label", "cell").agg(F.ceil(F.count("*") * 2 / BLOCK).alias("blocks"))

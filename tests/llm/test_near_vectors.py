@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from quern.llm import near_vectors
 from quern.llm.near_vectors import links_in_cell, link_vectors
 
 
@@ -16,6 +17,29 @@ def test_graph_finds_all_links():
     assert got == set(zip(*(part.tolist() for part in np.nonzero(near)), strict=True))
 
 
+def test_pairs_that_lie_between_cells_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "CELL", 40)
+    rng = np.random.default_rng(2)
+    topics = rng.normal(size=(12, 16))
+    x = topics[rng.integers(0, 12, 1200)] + 0.25 * rng.normal(size=(1200, 16))
+    x[1000:] = rng.normal(size=(200, 16))
+    x[1100:] = x[1000:1100] + 0.3 * rng.normal(size=(100, 16))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: r["n_links"] for r in near_vectors.link_vectors(table).collect()}
+    assert [got[i] for i in range(1200)] == ((x @ x.T >= 0.93).sum(1) - 1).tolist()
+
+
+def test_cells_in_reach_hold_every_partner():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(3000, 8))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    centres = near_vectors.fit_centres(x, 60)
+    reach, home = near_vectors.cells_in_reach(x, centres, 0.93), (x @ centres.T).argmax(1)
+    a, b = np.nonzero(x @ x.T >= 0.93)
+    assert reach[a, home[b]].all() and reach.mean() < 0.5
+
+
 def test_links_of_odd_vectors(spark):
     a, b = [1.0, 0.0, 0.1], [0.0, 1.0, 0.0]
     rows = [(1, a, 1), (2, a, 1), (3, [2.0, 0.1, 0.2], 1), (4, a, 2), (5, b, 1), (6, None, 1), (7, [0.0, 0.0, 0.0], 1)]
