@@ -6,7 +6,8 @@ places that end up together begin the same string. The first digit of a place
 is the rarest-looking 32 bytes (by hash) within its 100, so places next to each
 other mostly share it and travel as one row. The second is all the bytes those
 places span. Rows still together after the first digit but not after the second
-are split into single places, whose last digit is the 100 bytes themselves.
+are compared by those bytes or, where they are many, as single places, whose last
+digit is a hash of the 100 bytes: the first place of each is found by aggregation.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from quern.sources.tables import read_table
 LENGTH, DIGIT = 100, 32
 #: First digits with more different surroundings than this are split by single places at once.
 WIDE = 20_000
+#: A string's places are dealt to this many groups before they are marked, however many there are.
+SALTS = 64
 
 _COUNT_BITS = 8
 _POSITION = np.uint64((1 << 28) - 1)
@@ -138,19 +141,12 @@ def _spread(length: int):
             digits, ids, starts, chars = [], [], [], []
             for row, (packed, runs) in enumerate(zip(batch["text"], batch["runs"].to_pylist(), strict=True)):
                 data = unpack(packed.as_py())
-                for run, digit, state in ((r["run"], r["digit"], r["state"]) for r in runs):
+                for run, digit in ((r["run"], r["digit"]) for r in runs):
                     start, count = run >> _COUNT_BITS, run & ((1 << _COUNT_BITS) - 1)
-                    if state == 1:
-                        parts = [(digit, start, count)]
-                    else:
-                        some = np.frombuffer(data, np.uint8)[start : start + count + length - 1]
-                        own = gram_hashes(some, np.arange(count), np.full(count, length)).view(np.int64).tolist()
-                        parts = [(h, start + i, 1) for i, h in enumerate(own)]
-                    for key, begin, n in parts:
-                        digits.append(key)
-                        ids.append(row)
-                        starts.append(begin)
-                        chars.append(data[begin : begin + n + length - 1])
+                    digits.append(digit)
+                    ids.append(row)
+                    starts.append(start)
+                    chars.append(data[start : start + count + length - 1])
             yield pa.RecordBatch.from_pydict(
                 {
                     "digit": pa.array(digits, pa.int64()),
@@ -163,6 +159,42 @@ def _spread(length: int):
     return spread
 
 
+def _places(length: int):
+    """Each place of the runs with a hash of the string that begins there, and as a run of its own."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            ids, hashes, each = ([np.zeros(0, np.int64)] for _ in range(3))
+            for row, (packed, runs) in enumerate(zip(batch["text"], batch["runs"].to_pylist(), strict=True)):
+                data = np.frombuffer(unpack(packed.as_py()), np.uint8)
+                for run in (r["run"] for r in runs):
+                    start = run >> _COUNT_BITS
+                    # another text under the same id may end before the run does
+                    count = max(0, min(run & ((1 << _COUNT_BITS) - 1), len(data) - start - length + 1))
+                    own = gram_hashes(data[start : start + count + length - 1], np.arange(count), np.full(count, length))
+                    ids.append(np.full(count, row))
+                    hashes.append(own.view(np.int64))
+                    each.append((start + np.arange(count)) << _COUNT_BITS | 1)
+            ids, hashes, each = map(np.concatenate, (ids, hashes, each))
+            yield pa.RecordBatch.from_pydict({"digit": hashes, "id": batch["id"].take(pa.array(ids)), "run": each})
+
+    return places
+
+
+def repeated_places(places: DataFrame) -> DataFrame:
+    """``id, run`` of all places but the first of each digit.
+
+    Places are combined before they are sent and marked in ``SALTS`` groups a
+    digit, so no task gets all copies of a common string.
+    """
+    places = places.withColumn("salt", F.pmod(F.xxhash64("id", "run"), F.lit(SALTS))).checkpoint()
+    salted = places.groupBy("digit", "salt").agg(F.min(F.struct("id", "run")).alias("first"), F.count("*").alias("places"))
+    first = salted.groupBy("digit").agg(F.min("first").alias("first"), F.sum("places").alias("places")).filter("places > 1")
+    known = salted.select("digit", "salt").join(first.select("digit", "first"), "digit")
+    return places.join(known, ["digit", "salt"]).filter(F.struct("id", "run") != F.col("first")).select("id", "run")
+
+
 def _sort_places(length: int):
     """Rows (sorted by digit, id, start) whose places repeat earlier ones, as ``id, run``."""
 
@@ -263,14 +295,20 @@ def remove_repeats(
         .mapInArrow(lambda batches: _sort_runs(batches, wide), "digit bigint, id bigint, run bigint, state int")
         .checkpoint()
     )
-    unsure = judged.filter("state > 0").groupBy("id").agg(F.collect_list(F.struct("run", "digit", "state")).alias("runs"))
+
+    def texts_with(state: int) -> DataFrame:
+        runs = judged.filter(F.col("state") == state).groupBy("id").agg(F.collect_list(F.struct("run", "digit")).alias("runs"))
+        return packed.join(runs, "id")
+
     late = (
-        packed.join(unsure, "id")
+        texts_with(1)
         .mapInArrow(_spread(length), "digit bigint, id bigint, start bigint, chars binary")
         .repartition("digit")
         .sortWithinPartitions("digit", "id", "start")
         .mapInArrow(_sort_places(length), "id bigint, run bigint")
     )
+    if not judged.filter("state = 2").isEmpty():
+        late = late.union(repeated_places(texts_with(2).mapInArrow(_places(length), "digit bigint, id bigint, run bigint")))
     found = (
         judged.filter("state = 0")
         .select("id", "run")

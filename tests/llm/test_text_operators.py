@@ -116,6 +116,27 @@ def test_repeats_match_brute_force(spark, wide):
     assert {r["doc_id"]: bytes(r["kept"]) for r in got} == left_over(texts, 100)
 
 
+def test_copies_of_a_common_line_never_meet_whole(spark, monkeypatch):
+    sort_places = repeats._sort_places
+
+    def bounded(length):
+        sort = sort_places(length)
+
+        def checked(batches):
+            batches = list(batches)
+            digits = [d for b in batches for d in b["digit"].to_pylist()]
+            assert max(map(digits.count, set(digits)), default=0) <= 50
+            return sort(iter(batches))
+
+        return checked
+
+    monkeypatch.setattr(repeats, "_sort_places", bounded)
+    line = " ".join(words(11, 30))
+    texts = [(i, f"{' '.join(words(i + 50, 20))} {line} {' '.join(words(i + 500, 20))}") for i in range(200)]
+    got = repeats.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string"), wide=50).collect()
+    assert {r["doc_id"]: bytes(r["kept"]) for r in got} == left_over(texts, 100)
+
+
 def test_rows_whose_id_has_several_texts_stay_whole(spark):
     text = " ".join(words(9, 60))
     docs = spark.createDataFrame([(1, text), (2, text), (2, text + "!"), (None, text)], "doc_id long, text string")
