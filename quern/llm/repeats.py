@@ -1,13 +1,13 @@
 """Remove text that has already occurred elsewhere, byte by byte.
 
-Every place in every text begins a suffix. They are sorted only as deep as the
-threshold, by most significant digits first, and only where that is needed:
-places that end up together begin the same string. The first digit of a place
-is the rarest-looking 32 bytes (by hash) within its 100, so places next to each
-other mostly share it and travel as one row. The second is all the bytes those
-places span. Rows still together after the first digit but not after the second
-are compared by those bytes or, where they are many, as single places, whose last
-digit is a hash of the 100 bytes: the first place of each is found by aggregation.
+Every place in every text begins a string of the threshold's length. Places are
+not sorted by their bytes but grouped by a fingerprint, the 32 bytes with the
+least hash within their 100: equal strings have equal fingerprints, and places
+next to each other mostly share one and travel as one row. Rows of a group are
+then told apart by a hash of all the bytes their places span. Those that still
+differ are compared by those bytes or, where they are many, as single places by a
+hash of the 100 bytes: the first place of each is found by aggregation. The code
+calls what places are grouped by their digit.
 """
 
 from __future__ import annotations
