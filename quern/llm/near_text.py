@@ -1,7 +1,7 @@
 """Group near copies among documents by the words they share.
 
-Each document's five-word shingles are sketched by the low bits of 24 minimum
-hashes. Two sketches that differ in at most 11 places must, in one of six
+Each document's five-word shingles are sketched by the low bits of 32 minimum
+hashes. Two sketches that differ in at most 15 places must, in one of eight
 chunks of four, differ in at most one place; so every chunk is looked up four
 times, each time leaving one place out, and no such pair can be missed. What
 meets is compared on the full shingle sets.
@@ -25,8 +25,8 @@ SHINGLE = 5
 #: Texts are near copies if their shingle sets overlap by this percentage of their union.
 LEAST_PERCENT = 85
 #: Places of a sketch, places per chunk, and the distance up to which pairs are sure to meet.
-#: At 85 % overlap, fewer than one pair in ten thousand is farther apart.
-PLACES, CHUNK, MOST_APART = 24, 4, 11
+#: Farther apart are 4 pairs in a million at 85 % overlap, and 1.4 in ten thousand at 80 %.
+PLACES, CHUNK, MOST_APART = 32, 4, 15
 #: Texts and shingles per block when what meets is compared; a task holds two blocks.
 BLOCK_TEXTS, BLOCK_SHINGLES = 1_000, 4_000_000
 #: What a task compares: the members of a bucket in two of its blocks.

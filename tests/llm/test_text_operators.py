@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from quern.llm import decontamination, language, near_text, packing, personal_data, quality, repeats, toxicity, url_filter
 from quern.llm.components import connected_components
 from quern.llm.textbytes import text_slices
@@ -63,6 +64,15 @@ def test_near_copies_match_brute_force(spark, odd_docs):
     assert sorted(r["doc_id"] or 0 for r in near_text.keep_one_copy(docs).collect()) == [0, 1, 4, 5, 6, 7, 9]
 
 
+def test_pipeline_drops_copies_that_share_four_fifths(spark):
+    base = words(7, 100)
+    edited = [*base[:30], "changed", *base[31:60], "again", *base[61:]]
+    a, b = shingle_set(" ".join(base)), shingle_set(" ".join(edited))
+    assert 0.8 <= len(a & b) / len(a | b) < 0.85
+    docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(edited))], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [1]
+
+
 @pytest.mark.parametrize("block_texts", [1_000, 7])
 def test_copies_of_copies_are_all_compared(spark, monkeypatch, block_texts):
     monkeypatch.setattr(near_text, "BLOCK_TEXTS", block_texts)
