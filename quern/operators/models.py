@@ -13,25 +13,27 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quern.functions.text import fail_unless
-from quern.functions.vectors import sparse_to_dense, to_ml_vector
+from quern.functions.vectors import to_ml_vector
+from quern.operators.sparse import sparse_ml_vectors
+from quern.operators.tree_thresholds import fit_refined_tree
 
 
 def with_vectors(df: DataFrame, width: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``label`` (when present), kept columns and an ML ``features`` vector."""
-    if "features" in df.columns:
-        dense = F.col("features")
-    else:
-        size = F.lit(width) if width is not None else F.col("size")
-        dense = sparse_to_dense(size, "indices", "values")
+    """``label`` (when present), kept columns and an ML ``features`` vector.
+
+    Sparse rows become sparse vectors and are written once, so what follows
+    doesn't parse them again. With ``width``, entries from there on are left out.
+    """
     cols = [c for c in keep if c in df.columns]
     if "label" in df.columns and "label" not in cols:
         cols.append("label")
-    return df.select(*cols, to_ml_vector(dense).alias("features"))
+    if "features" in df.columns:
+        return df.select(*cols, to_ml_vector("features").alias("features"))
+    return sparse_ml_vectors(df.select(*cols, "size", "indices", "values"), width)
 
 
 def with_class_labels(df: DataFrame, num_classes: int) -> DataFrame:
@@ -74,8 +76,7 @@ def train_forest_classifier(
 
 
 def train_tree_regressor(df: DataFrame, max_depth: int = 5, max_bins: int = 32, seed: int = 11):
-    est = DecisionTreeRegressor(impurity="variance", maxDepth=max_depth, maxBins=max_bins, seed=seed)
-    return est.fit(df)
+    return fit_refined_tree(df, max_depth, max_bins, seed)
 
 
 def train_logistic(df: DataFrame, num_classes: int | None = None, iterations: int = 100):

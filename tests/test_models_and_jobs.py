@@ -128,3 +128,34 @@ def test_tree_job_fails_on_malformed_line(spark, sf01, scratch_dir):
     broken = read_lines_under(spark, sf01, "labelled_lines", "datasets/faults/broken/")
     with pytest.raises(Exception, match="malformed example line"):
         jobs.tree_classifier_run(spark, broken, None, "", "", root=scratch_dir)
+
+
+@pytest.mark.parametrize("seed", [11, 1])
+def test_regression_tree_finds_the_jumps_between_quantiles(spark, data_root, seed):
+    from quern.sources.tables import read_lines_under
+
+    train = read_lines_under(spark, data_root + "/sf0.1", "libsvm_lines", "datasets/latency/train/")
+    result = jobs.tree_regressor_run(spark, train, None, "", "", seed=seed).first()
+    assert result.n >= 1000 and result.value <= 1500
+
+
+def test_refined_tree_tries_no_more_values_than_bins():
+    from quern.operators.tree_thresholds import finer_values
+
+    spread = [float(i) for i in range(33)]
+    values = spread
+    for _ in range(9):
+        values = finer_values(values, [7.3, 7.4, 20.1, 31.9], spread, 32)
+        assert len(values) <= 32 and values == sorted(set(values))
+    assert min(abs((a + b) / 2 - 7.3) for a, b in zip(values, values[1:])) < 0.1
+
+
+def test_very_wide_rows_stay_sparse(spark):
+    rows = [(float(i % 2), 1_000_000, [i % 7, 999_000 + i % 2], [1.0, 2.0]) for i in range(60)]
+    df = spark.createDataFrame(rows, "label double, size int, indices array<int>, values array<double>")
+    data = mops.with_vectors(df)
+    first = data.first().features
+    assert (first.size, type(first).__name__) == (1_000_000, "SparseVector")
+    model = mops.train_logistic(data, num_classes=2, iterations=5)
+    assert all(r.prediction == r.label for r in mops.predict(model, data).collect())
+    assert mops.with_vectors(df, width=8).first().features.indices.tolist() == [0]
