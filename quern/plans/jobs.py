@@ -4,7 +4,8 @@ Each job takes line DataFrames (``path, line_no, value``) and output paths,
 and returns one result row ``metric, value, n, model_path, prediction_path``.
 Paths in the result are the caller's; when ``root`` is given they are
 written under it. An empty or missing model or prediction path skips that
-step. Parsed training rows are persisted once and released when the job
+step. Predictions already at their path are only replaced with ``replace``.
+Parsed training rows are persisted once and released when the job
 ends; the metric is computed before release.
 
 The ``*_job`` functions taking ``(spark, data_dir)`` run each job on the
@@ -89,6 +90,7 @@ def tree_classifier_run(
     seed: int = SEED,
     forest: dict | None = None,
     root: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Decision tree (or forest, given ``forest`` parameters) on label-last lines.
 
@@ -115,7 +117,7 @@ def tree_classifier_run(
         save_model(spark, model, _physical(root, model_path))
     if prediction_path and predict_lines is not None:
         score = models.with_vectors(labelled.parse_score_rows(predict_lines, delimiter), keep=("path", "line_no"))
-        write_predictions(models.predict(model, score), _physical(root, prediction_path))
+        write_predictions(models.predict(model, score), _physical(root, prediction_path), replace=replace)
     return _result(spark, "accuracy", value, n, model_path, prediction_path)
 
 
@@ -131,6 +133,7 @@ def svm_run(
     label_offset: float = 0.0,
     seed: int = SEED,
     root: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Linear SVM on LibSVM lines: 60/40 split, fixed-step hinge training on the 60%,
     exact AUC of raw margins on the 40%, and margins for every vector line.
@@ -155,7 +158,7 @@ def svm_run(
         save_model(spark, model, _physical(root, model_path))
     if prediction_path and predict_lines is not None:
         vectors = vector_literals.require_vector_lines(predict_lines)
-        write_predictions(model.transform(vectors), _physical(root, prediction_path), column="margin")
+        write_predictions(model.transform(vectors), _physical(root, prediction_path), replace=replace, column="margin")
     return _result(spark, "auc", value, n, model_path, prediction_path)
 
 
@@ -170,6 +173,7 @@ def logistic_run(
     label_offset: float = 0.0,
     seed: int = SEED,
     root: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Multinomial logistic regression on LibSVM lines: 60/40 split, accuracy on the 40%."""
     parsed = libsvm.require_libsvm_lines(train_lines).withColumn("label", F.col("label") + float(label_offset))
@@ -183,7 +187,7 @@ def logistic_run(
         save_model(spark, model, _physical(root, model_path))
     if prediction_path and predict_lines is not None:
         vectors = models.with_vectors(vector_literals.require_vector_lines(predict_lines), width=model.numFeatures)
-        write_predictions(models.predict(model, vectors), _physical(root, prediction_path))
+        write_predictions(models.predict(model, vectors), _physical(root, prediction_path), replace=replace)
     return _result(spark, "accuracy", value, n, model_path, prediction_path)
 
 
@@ -197,6 +201,7 @@ def tree_regressor_run(
     max_bins: int = 32,
     seed: int = SEED,
     root: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Regression tree on LibSVM lines: 70/30 split, mean squared error on the 30%."""
     parsed = libsvm.require_libsvm_lines(train_lines)
@@ -210,7 +215,7 @@ def tree_regressor_run(
         save_model(spark, model, _physical(root, model_path))
     if prediction_path and predict_lines is not None:
         vectors = models.with_vectors(vector_literals.require_vector_lines(predict_lines), width=model.numFeatures)
-        write_predictions(models.predict(model, vectors), _physical(root, prediction_path))
+        write_predictions(models.predict(model, vectors), _physical(root, prediction_path), replace=replace)
     return _result(spark, "mse", value, n, model_path, prediction_path)
 
 
@@ -224,6 +229,7 @@ def linear_regression_run(
     step_size: float = 1.0,
     delimiter: str = ",",
     root: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Least squares by fixed-step gradient descent on label-first lines; MSE on the training rows."""
     parsed = target.require_target_lines(train_lines, delimiter).select("label", "features")
@@ -240,7 +246,7 @@ def linear_regression_run(
         save_model(spark, model, _physical(root, model_path))
     if prediction_path and predict_lines is not None:
         vectors = vector_literals.require_vector_lines(predict_lines, size=len(trained.weights))
-        write_predictions(model.transform(vectors), _physical(root, prediction_path))
+        write_predictions(model.transform(vectors), _physical(root, prediction_path), replace=replace)
     return _result(spark, "mse", value, n, model_path, prediction_path)
 
 
@@ -333,6 +339,7 @@ def tree_classifier_from_files(
     delimiter: str = ",",
     num_trees: int | None = None,
     feature_subset_strategy: str = "auto",
+    replace: bool = False,
 ) -> DataFrame:
     """Tree (or, with ``num_trees``, forest) job on label-last text files."""
     from quern.sources.tables import read_text_lines
@@ -341,54 +348,63 @@ def tree_classifier_from_files(
     return tree_classifier_run(
         spark, read_text_lines(spark, train_path), _lines_or_none(spark, predict_path), model_path, result_path,
         num_classes, impurity, max_depth, max_bins, delimiter, forest=forest,
+        replace=replace,
     )
 
 
 def svm_from_files(
     spark: SparkSession, train_path: str, predict_path: str | None, model_path: str | None, result_path: str | None,
     iterations: int = 100, label_offset: float = 0.0,
+    replace: bool = False,
 ) -> DataFrame:
     from quern.sources.tables import read_text_lines
 
     return svm_run(
         spark, read_text_lines(spark, train_path), _lines_or_none(spark, predict_path), model_path, result_path,
         iterations=iterations, label_offset=label_offset,
+        replace=replace,
     )
 
 
 def logistic_from_files(
     spark: SparkSession, train_path: str, predict_path: str | None, model_path: str | None, result_path: str | None,
     num_classes: int = 2, iterations: int = 100,
+    replace: bool = False,
 ) -> DataFrame:
     from quern.sources.tables import read_text_lines
 
     return logistic_run(
         spark, read_text_lines(spark, train_path), _lines_or_none(spark, predict_path), model_path, result_path,
         num_classes=num_classes, iterations=iterations,
+        replace=replace,
     )
 
 
 def tree_regressor_from_files(
     spark: SparkSession, train_path: str, predict_path: str | None, model_path: str | None, result_path: str | None,
     max_depth: int = 5, max_bins: int = 32,
+    replace: bool = False,
 ) -> DataFrame:
     from quern.sources.tables import read_text_lines
 
     return tree_regressor_run(
         spark, read_text_lines(spark, train_path), _lines_or_none(spark, predict_path), model_path, result_path,
         max_depth=max_depth, max_bins=max_bins,
+        replace=replace,
     )
 
 
 def linear_regression_from_files(
     spark: SparkSession, train_path: str, predict_path: str | None, model_path: str | None, result_path: str | None,
     iterations: int = 100, delimiter: str = ",", step_size: float = 1.0,
+    replace: bool = False,
 ) -> DataFrame:
     from quern.sources.tables import read_text_lines
 
     return linear_regression_run(
         spark, read_text_lines(spark, train_path), _lines_or_none(spark, predict_path), model_path, result_path,
         iterations=iterations, step_size=step_size, delimiter=delimiter,
+        replace=replace,
     )
 
 

@@ -14,7 +14,7 @@ from quern.operators.split import split_train_test as hash_split_train_test
 from quern.operators.split import split_train_validation_test as hash_split_three
 from quern.operators.tree_rules import explain_tree
 from quern.sinks import fs
-from quern.sinks.files import write_predictions
+from quern.sinks.files import read_predictions, write_predictions
 from quern.sinks.models import load_model, save_model
 from quern.sources import labelled, libsvm, vector_literals
 from quern.sources.tables import read_lines_under
@@ -49,7 +49,7 @@ def tree_classifier_predictions(spark: SparkSession, data_dir: str) -> DataFrame
     score = models.with_vectors(fault_score_rows(spark, data_dir), keep=("path", "line_no"))
     out = fs.fresh_dir(spark, "tree-predictions")
     write_predictions(models.predict(model, score).select("path", "line_no", "prediction"), out, format="parquet")
-    return spark.read.parquet(out)
+    return read_predictions(spark, out, "parquet")
 
 
 def tree_explain_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Tables that are replaced by writing a new version next to the old one.
 
-``<root>/v=000001/``, ``v=000002/`` … each hold a full Parquet copy; a
+``<root>/v=000001/``, ``v=000002/`` … each hold a full copy; a
 version counts once Spark's job commit has written its ``_SUCCESS`` marker.
 Readers take the newest committed version, so a writer that dies half-way
 leaves readers on the previous one, and a re-run simply writes the next
@@ -36,11 +36,15 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def write_next(df: DataFrame, root: str) -> str:
+def holds_only_versions(spark: SparkSession, root: str) -> bool:
+    return len(_versions(spark, root)) == len(fs.list_names(spark, root))
+
+
+def write_next(df: DataFrame, root: str, format: str = "parquet") -> str:
     """Write ``df`` as the next version (after any, even uncommitted, earlier one)."""
     spark = df.sparkSession
     versions = _versions(spark, root)
     nxt = (versions[-1][0] + 1) if versions else 1
     path = _path(root, nxt)
-    df.write.mode("error").parquet(path)
+    df.write.mode("error").format(format).save(path)
     return path

@@ -16,7 +16,6 @@ from quern.functions.text import (
     is_decimal,
     is_int32,
     java_trim,
-    split_fields,
     strip_one_cr,
     try_cast,
 )
@@ -45,29 +44,30 @@ def classify_rating_lines(lines: DataFrame, delimiter: str | None = None) -> Dat
     from each path's extension. ``reason`` is ``'fields'`` when the line does
     not hold exactly three fields, else ``'number'`` when a field does not parse.
     """
-    text = strip_one_cr("value")
     if delimiter is not None:
-        fields = split_fields(text, delimiter)
+        regex = F.lit(delimiter)
     else:
         name = F.lower(F.col("path"))
-        fields = F.lit(None).cast("array<string>")
-        for extension, regex in reversed(list(DELIMITERS.items())):
-            fields = F.when(name.endswith("." + extension), split_fields(text, regex)).otherwise(fields)
-    df = lines.withColumn("_fields", fields)
-    f1, f2, f3 = (F.get(F.col("_fields"), i) for i in range(3))
-    rating = _rating_value(f3)
-    three = F.coalesce(F.size("_fields") == 3, F.lit(False))
-    numbers_ok = is_int32(f1) & is_int32(f2) & rating.isNotNull()
-    return (
-        df.withColumn(
-            "reason",
-            F.when(~three, F.lit("fields")).when(~F.coalesce(numbers_ok, F.lit(False)), F.lit("number")),
-        )
-        .withColumn("user_id", F.when(F.col("reason").isNull(), try_cast(f1, "int")))
-        .withColumn("item_id", F.when(F.col("reason").isNull(), try_cast(f2, "int")))
-        .withColumn("rating", F.when(F.col("reason").isNull(), rating))
-        .drop("_fields")
+        regex = F.lit(None).cast("string")
+        for extension, d in DELIMITERS.items():
+            regex = F.when(name.endswith("." + extension), F.lit(d)).otherwise(regex)
+    # Generated rows are computed once; plain columns would split the text again wherever they are used.
+    df = lines.select("*", F.explode(F.array(F.split(strip_one_cr("value"), regex))).alias("_fields"))
+    f1, f2, f3 = (F.get(F.col("_fields"), F.lit(i)) for i in range(3))
+    # Trailing empty fields don't count, so the third must be the last that isn't empty.
+    three = (f3 != "") & F.forall(F.slice("_fields", 4, F.greatest(F.size("_fields"), F.lit(1))), lambda f: f == "")
+    three = F.coalesce(three, F.lit(False))
+    parsed = F.struct(
+        F.when(three & is_int32(f1), try_cast(f1, "int")).alias("user_id"),
+        F.when(three & is_int32(f2), try_cast(f2, "int")).alias("item_id"),
+        F.when(three, _rating_value(f3)).alias("rating"),
+        three.alias("_three"),
     )
+    df = df.select(*lines.columns, F.inline(F.array(parsed)))
+    numbers = F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("rating").isNotNull()
+    reason = F.when(~F.col("_three"), F.lit("fields")).when(~numbers, F.lit("number"))
+    values = [F.when(numbers, F.col(c)).alias(c) for c in ("user_id", "item_id", "rating")]
+    return df.select(*lines.columns, reason.alias("reason"), *values)
 
 
 def parse_rating_lines(lines: DataFrame, delimiter: str | None = None) -> DataFrame:

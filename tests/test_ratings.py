@@ -70,3 +70,11 @@ def test_recommend_top_n_shape(spark, data_root):
     n_users = spark.read.parquet(f"{d}/user_ratings.parquet").transform(rops.current_ratings).select("user_id").distinct().count()
     assert len({r.user_id for r in rows}) == n_users
     assert any(r.user_id == 7 for r in rows)
+
+
+def test_each_rating_line_is_split_once(spark, sf01):
+    from quern.sources.ratings import parse_rating_lines
+    from quern.sources.tables import read_table
+
+    parsed = parse_rating_lines(read_table(spark, sf01, "rating_lines"))
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
