@@ -2,46 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quern.operators.joins import attach_small
+from quern.operators.cumulative import sums_below
 
-#: Value ranges per feature within which shares are summed up one after another.
-RANGES = 256
+FEATURE = ["dataset", "feature"]
 
 
 def feature_distances(rows: DataFrame) -> DataFrame:
-    """Per dataset and feature, means on both sides and the largest gap between the two distribution functions.
+    """``dataset, feature, train_rows, score_rows, train_mean, score_mean, ks``.
 
-    ``rows`` has ``dataset``, ``scored`` (false: training, true: to score), ``size``,
-    ``indices`` and ``values``. Entries that a row doesn't list are zeros. They are
-    never written out: their number is what the listed entries leave of all rows.
-    Means and ``ks`` are null where a side has no rows. Equal values are counted
-    before anything is shuffled, and a feature's distinct values are summed in
-    ranges, so no task holds a whole feature.
+    ``rows`` has ``dataset``, ``scored`` (false: training rows, true: rows to
+    score), ``size``, ``indices`` and ``values``. An entry that a row doesn't list
+    is zero. Zeros are never written out: their number is what a feature's other
+    values leave of all rows. ``ks`` is the largest gap between the shares of both
+    sides at or below any value. Means and ``ks`` are null where a side has no rows.
     """
-    sides = [F.count_if(F.col("scored") == side).alias(name) for side, name in ((False, "train_rows"), (True, "score_rows"))]
-    totals = rows.groupBy("dataset").agg(*sides, F.max("size").alias("width"))
-    entry = F.filter(F.arrays_zip("indices", "values"), lambda e: e["values"] != 0)
+    rows = rows.withColumn("side", F.when(F.col("scored"), "score").otherwise("train"))
+    sides = ["train", "score"]
+    totals = rows.groupBy("dataset").agg(
+        *[F.count_if(F.col("side") == s).alias(f"{s}_rows") for s in sides], F.max("size").alias("width")
+    )
+    features = totals.filter("width > 0").withColumn("feature", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
+    entries = F.filter(F.arrays_zip("indices", "values"), lambda e: e["values"] != 0)
+    # equal values of a feature are counted before they are shuffled
     counts = (
-        rows.select("dataset", "scored", F.explode(entry).alias("e"))
+        rows.select("dataset", "side", F.explode(entries).alias("e"))
         .groupBy("dataset", F.col("e.indices").alias("feature"), F.col("e.values").alias("value"))
-        .agg(F.count_if(~F.col("scored")).alias("train"), F.count_if("scored").alias("score"))
-    )
-    listed = counts.groupBy("dataset", "feature").agg(
-        F.sum("train").alias("train"), F.sum("score").alias("score"),
-        F.sum(F.col("train") * F.col("value")).alias("train_sum"), F.sum(F.col("score") * F.col("value")).alias("score_sum"),
+        .agg(*[F.count_if(F.col("side") == s).alias(s) for s in sides])
     )
-    features = totals.select("dataset", "train_rows", "score_rows", F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("feature"))
-    features = features.filter("feature < width") if "width" in features.columns else features
-    every = features.join(listed, ["dataset", "feature"], "left").fillna(0, ["train", "score", "train_sum", "score_sum"])
-    zeros = every.select(
-        "dataset", "feature", F.lit(0.0).alias("value"), (F.col("train_rows") - F.col("train")).alias("train"),
-        (F.col("score_rows") - F.col("score")).alias("score"),
+    sums = counts.groupBy(*FEATURE).agg(
+        *[F.sum(s).alias(f"{s}_listed") for s in sides], *[F.sum(F.col(s) * F.col("value")).alias(f"{s}_sum") for s in sides]
     )
-    spread = counts.unionByName(zeros)
-    cuts = spread.groupBy("dataset", "feature").agg(
-        F.percentile_approx("value", [i / RANGES for i in range(1, RANGES)], 1000).alias("cuts")
+    known = features.join(sums, FEATURE, "left").fillna(0)
+    zeros = known.select(
+        *FEATURE, F.lit(0.0).alias("value"), *[(F.col(f"{s}_rows") - F.col(f"{s}_listed")).alias(s) for s in sides]
     )
-    return every, spread, cuts
+    upto = sums_below(counts.unionByName(zeros), FEATURE, "value", sides)
+    share = {s: (F.col(f"{s}_below") + F.col(s)) / F.col(f"{s}_rows") for s in sides}
+    gap = F.when((F.col("train_rows") > 0) & (F.col("score_rows") > 0), F.abs(share["train"] - share["score"]))
+    gaps = upto.join(totals, "dataset").groupBy(*FEATURE).agg(F.max(gap).alias("ks"))
+    means = [F.when(F.col(f"{s}_rows") > 0, F.col(f"{s}_sum") / F.col(f"{s}_rows")).alias(f"{s}_mean") for s in sides]
+    return known.join(gaps, FEATURE).select(*FEATURE, "train_rows", "score_rows", *means, "ks")
