@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quern.llm.components import connected_components
 from quern.llm.textbytes import TextSlice, WORDS, mix, sums_by_text, text_slices, tokens
+from quern.operators.joins import attach_small
 from quern.sinks.fs import ensure_checkpoint_dir
 from quern.sources.tables import read_table
 
@@ -301,9 +302,16 @@ def near_duplicates(
 
 
 def keep_one_copy(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = LEAST_PERCENT) -> DataFrame:
-    """One row of ``docs`` from each group of near copies, all columns as they are. Rows without id stay."""
-    kept = near_duplicates(docs, id_col, text_col, percent).filter("kept").select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).select(docs.columns).union(docs.filter(F.col(id_col).isNull()))
+    """The rows of ``docs`` that stand for their group of near copies, all columns as they are.
+
+    Rows without id stay. Of rows equal in id and text one stays, and different
+    texts under one id all stay or all go.
+    """
+    ids = near_duplicates(docs, id_col, text_col, percent).groupBy(id_col).agg(F.max("kept").alias("_kept"), F.count("*").alias("_rows"))
+    # usually few ids, so that texts need not be shuffled
+    marked = attach_small(docs, ids.filter("not _kept or _rows > 1"), [id_col]).filter("coalesce(_kept, true)")
+    again = marked.filter("_rows > 1").select(docs.columns).dropDuplicates([id_col, text_col])
+    return marked.filter("_rows is null").select(docs.columns).union(again)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
