@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quern.llm.labels import fold
@@ -122,22 +122,36 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn every language that occurs in ``lang_col`` from a bounded sample of its documents.
 
-    The sample is ``SAMPLE_DOCUMENTS`` texts by their hash, each giving an equal
-    share of ``sample_bytes``; rows without text or language are ignored.
+    The sample is at most ``SAMPLE_DOCUMENTS`` texts by their hash, which together
+    fill ``sample_bytes`` as far as they can: short texts are taken whole, longer
+    ones share what is left, each with a piece from anywhere in it. Rows without
+    text or language are ignored.
     """
-    text = F.col(text_col)
-    share = sample_bytes // SAMPLE_DOCUMENTS
+    text, start = F.col(text_col), F.pmod(F.xxhash64(text_col, F.lit(1)), F.greatest(F.length(text_col) - sample_bytes + 1, F.lit(1)))
     shown = (
-        docs.filter(F.col(lang_col).isNotNull() & (F.length(text) >= share // 2))
-        .select(F.col(lang_col).alias("lang"), F.xxhash64(text).alias("order"), text.substr(1, share).alias("text"))
+        docs.filter(F.col(lang_col).isNotNull() & (F.length(text) > 0))
+        .select(F.col(lang_col).alias("lang"), F.xxhash64(text).alias("order"), F.substring(text, start + 1, F.lit(sample_bytes)).alias("text"))
         .groupBy("lang", (F.pmod("order", F.lit(SAMPLE_DOCUMENTS))).alias("slot"))
-        .agg(F.min_by("text", F.struct("order", "text")).alias("text"))
+        .agg(F.min_by("text", F.struct("order", "text")).alias("text"), F.min("order").alias("order"))
     )
-    samples: dict[str, list[bytes]] = {}
-    for row in shown.orderBy("lang", "slot").collect():
+    # four times an equal share is enough to make up for shorter texts
+    most = F.ceil(4 * sample_bytes / F.count("*").over(Window.partitionBy("lang"))).cast("int")
+    start = F.pmod("order", F.greatest(F.length("text") - F.col("most") + 1, F.lit(1))).cast("int")
+    shown = shown.withColumn("most", most).select("lang", F.substring("text", start + 1, F.col("most")).alias("text"))
+    texts: dict[str, list[bytes]] = {}
+    for row in shown.collect():
         data = np.frombuffer(row["text"].encode(), np.uint8)
-        samples.setdefault(row["lang"], []).append(_squeeze(_SEEN[data]).tobytes())
-    return build_model({name: b" ".join(texts) for name, texts in samples.items()})
+        texts.setdefault(row["lang"], []).append(_squeeze(_SEEN[data]).tobytes())
+    return build_model({name: fill(found, sample_bytes) for name, found in texts.items()})
+
+
+def fill(texts: list[bytes], size: int) -> bytes:
+    """Texts joined up to about ``size`` bytes in all; the shorter ones are whole, and the others equally long."""
+    out = []
+    for i, text in enumerate(sorted(texts, key=lambda t: (len(t), t))):
+        out.append(text[: size // (len(texts) - i)])
+        size -= len(out[-1])
+    return b" ".join(out)
 
 
 def _squeeze(seen: np.ndarray) -> np.ndarray:
