@@ -66,17 +66,32 @@ def fitting_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return out
 
 
+def whole_address(target: Column, url: Column) -> Column:
+    """The address that a link on the page ``url`` means, which may be relative to it. Null for mail and the like."""
+    site = F.concat(F.lit("http://"), url_host(url))
+    path = F.when(target.startswith("/"), target).when(
+        target.startswith("?"), F.concat(url_path(url), target)
+    ).otherwise(F.concat(F.regexp_replace(url_path(url), "[^/]*$", ""), target))
+    query = F.regexp_extract(path, r"(?s)^[^?#]*(.*)$", 1)
+    steps = F.filter(F.split(F.regexp_extract(path, r"^[^?#]*", 0), "/"), lambda s: s != ".")
+    up = F.aggregate(
+        steps,
+        F.array().cast("array<string>"),
+        lambda done, s: F.when(s == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.array_append(done, s)),
+    )
+    named = F.regexp_replace(F.array_join(up, "/"), "^/?", "/")
+    return (
+        F.when(target.contains("://"), target)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(~target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.concat(site, named, query))
+    )
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``source, target`` addresses of the canonical links and refresh redirects pages declare."""
     found = F.array(F.regexp_extract(html_col, _CANONICAL, 1), F.regexp_extract(html_col, _REFRESH, 1))
-    base = F.concat(F.lit("//"), url_host(F.col(url_col)))
-    links = pages.select(F.col(url_col).alias("source"), base.alias("base"), F.explode(found).alias("target"))
-    whole = (
-        F.when(F.col("target").contains("://"), F.col("target"))
-        .when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
-        .when(F.col("target").startswith("/"), F.concat(F.lit("http:"), "base", "target"))
-    )
-    return links.filter("target != ''").select("source", whole.alias("target")).filter("target is not null")
+    links = pages.select(F.col(url_col).alias("source"), F.explode(found).alias("target")).filter("target != ''")
+    return links.select("source", whole_address(F.col("target"), F.col("source")).alias("target")).filter("target is not null")
 
 
 def filter_urls(
