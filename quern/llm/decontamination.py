@@ -1,17 +1,18 @@
 """Find documents that contain benchmark passages, also reworded ones.
 
 Passages and documents are compared by meaning first: windows of words, weighted
-by how rare these are in the corpus, are projected onto the singular vectors of
-the benchmark, a group of passages at a time. Windows that point the same way as
-a passage are then read closely: enough of the passage's words must follow in
-the same order, and its answer must be there.
+by how rare these are in the corpus, are projected onto the leading singular
+vectors of the benchmark. Windows that point the same way as a part of a passage
+are then read closely: enough of the passage's words must follow in the same
+order, and its answer must be there. Texts that hold all of a passage's rarest
+words are read closely as well, so that no exact copy depends on how much of a
+large benchmark its singular vectors keep.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -21,13 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.llm.tables import summed
-from quern.llm.textbytes import LETTER_RUNS, TextSlice, text_slices, tokens
+from quern.llm.textbytes import LETTER_RUNS, TextSlice, Tokens, text_slices, tokens
 from quern.sources.tables import read_table
 
 #: Words are counted in this many buckets, by hash.
 BUCKETS = 1 << 16
-#: Most passages that share singular vectors. There are as many vectors as passages, so none loses a part.
-GROUP = 192
+#: Singular vectors of the benchmark, and passes over it that sharpen them.
+RANK, PASSES = 192, 3
+#: Words in a part of a passage. A window could never point the same way as all of a long one.
+PART = 48
+#: A text with this many of a passage's rarest words, or all if there are fewer, is read closely.
+RAREST = 4
 #: Words in a window of a document, and how far apart windows start.
 WINDOW, STRIDE = 24, 12
 #: Least cosine of a window and a passage that are read closely.
@@ -38,23 +43,24 @@ LEAST_IN_ORDER, LEAST_ANSWER = 0.6, 0.5
 PASSAGES_AT_ONCE = 10_000
 
 
-class PassageGroup(NamedTuple):
-    """Passages from number ``first`` on. ``row[bucket]`` is a word's row of ``basis``; zeros stand for all other words."""
+class PassageIndex(NamedTuple):
+    """Parts of passages in the space of the singular vectors, and the words of each passage and its answer.
+
+    ``row[bucket]`` is a word's row of ``basis``; zeros stand for all words that no
+    passage has. ``rare`` are the rarest words of passages, sorted; ``rare_of`` has
+    the passage and the rank of each.
+    """
 
-    first: int
+    weight: np.ndarray
     row: np.ndarray
     basis: np.ndarray
     vectors: np.ndarray
-
-
-class PassageIndex(NamedTuple):
-    """The groups' passages, with the words of each and of its answer, and a weight per word bucket."""
-
-    weight: np.ndarray
-    groups: list[PassageGroup]
+    passage: np.ndarray
     ids: list
     words: list[list[int]]
     answers: list[list[int]]
+    rare: np.ndarray
+    rare_of: np.ndarray
 
 
 def _buckets(hashes: np.ndarray) -> np.ndarray:
@@ -78,37 +84,69 @@ def word_weights(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return np.log(counts.sum() / counts)
 
 
-def group_passages(words: list[list[int]], weight: np.ndarray, first: int) -> PassageGroup:
-    """Unit vectors of passages over the right singular vectors of their weighted word counts."""
-    passage = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    used, at = np.unique(_buckets(np.concatenate([np.array(w, np.uint64) for w in words])), return_inverse=True)
-    counts = np.zeros((len(words), len(used)))
-    np.add.at(counts, (passage, at), weight[used[at]])
-    left, size, right = np.linalg.svd(counts, full_matrices=False)
-    vectors = left * size
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    row = np.full(BUCKETS + 1, len(used), np.int32)
-    row[used] = np.arange(len(used))
-    basis = np.vstack([weight[used][:, None] * right.T, np.zeros(len(right))])
-    return PassageGroup(first, row, basis.astype(np.float32), vectors.astype(np.float32))
+def part_starts(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each part, for texts of words ``bounds[i]:bounds[i + 1]``, and the text it is in."""
+    parts = -(-np.diff(bounds) // PART)
+    text = np.repeat(np.arange(len(parts)), parts)
+    number = np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts)
+    return bounds[text] + number * PART, text
+
+
+def singular_vectors(passages: DataFrame, weight: np.ndarray, row: np.ndarray, size: int, rank: int) -> np.ndarray:
+    """The leading right singular vectors of all passages' weighted word counts, by randomised subspace iteration.
+
+    Each pass multiplies the current vectors with the counts and their transpose on the executors.
+    """
+    found = np.random.default_rng(1).normal(size=(size, rank))
+    for _ in range(PASSES):
+        shared = passages.sparkSession.sparkContext.broadcast(np.linalg.qr(found)[0])
+
+        def multiply(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared) -> np.ndarray:
+            vectors, total = shared.value, np.zeros((size, rank))
+            for batch in batches:
+                for part in text_slices(batch.column(0), 100_000):
+                    words = tokens(part, LETTER_RUNS)
+                    if not len(words.hashes):
+                        continue
+                    bucket = _buckets(words.hashes)
+                    at, by = row[bucket], weight[bucket][:, None]
+                    starts, _ = part_starts(words.bounds)
+                    sums = np.add.reduceat(by * vectors[at], starts)
+                    np.add.at(total, at, by * np.repeat(sums, np.diff(np.append(starts, len(at))), axis=0))
+            return total
+
+        found = summed(passages.select("text"), multiply).reshape(size, rank)
+    return shared.value @ np.linalg.eigh(shared.value.T @ found)[1]
 
 
 def build_index(passages: DataFrame, weight: np.ndarray) -> PassageIndex:
     """Index ``id, text, answer`` rows. Without an answer, the rarest quarter of the words takes its place."""
-    ids, words, answers = [], [], []
+    ids, words, answers, rare = [], [], [], []
     for p in passages.orderBy("id").collect():
-        texts = [p["text"] or "", p["answer"] or ""]
-        found = tokens(next(text_slices(pa.array(["\n".join(texts)]))), LETTER_RUNS).hashes
-        asked = tokens(next(text_slices(pa.array([texts[1]]))), LETTER_RUNS).hashes
-        own = found[: len(found) - len(asked)]
+        own, asked = (tokens(next(text_slices(pa.array([p[c] or ""]))), LETTER_RUNS).hashes for c in ("text", "answer"))
         if not len(own):
             continue
+        by_rarity = own[np.argsort(-weight[_buckets(own)], kind="stable")]
+        rare += [(h, len(ids), rank) for rank, h in enumerate(list(dict.fromkeys(by_rarity.tolist()))[:RAREST])]
         ids.append(p["id"])
         words.append(own.tolist())
-        rarest = own[np.argsort(-weight[_buckets(own)], kind="stable")[: max(1, len(own) // 4)]]
-        answers.append((asked if len(asked) else rarest).tolist())
-    groups = [group_passages(words[at : at + GROUP], weight, at) for at in range(0, len(words), GROUP)]
-    return PassageIndex(weight, groups, ids, words, answers)
+        answers.append((asked if len(asked) else by_rarity[: max(1, len(own) // 4)]).tolist())
+    every = np.array([h for w in words for h in w], np.uint64)
+    bucket = _buckets(every)
+    used = np.unique(bucket)
+    row = np.full(BUCKETS + 1, len(used), np.int32)
+    row[used] = np.arange(len(used))
+    starts, passage = part_starts(np.append(0, np.cumsum([len(w) for w in words], dtype=np.int64)))
+    rank = min(RANK, len(starts), len(used))
+    right = singular_vectors(passages, weight, row, len(used), rank) if rank else np.zeros((0, 0))
+    basis = np.vstack([weight[used][:, None] * right, np.zeros(rank)])
+    vectors = np.add.reduceat(basis[row[bucket]], starts) if rank else np.zeros((0, 0))
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    rare.sort()
+    return PassageIndex(
+        weight, row, basis.astype(np.float32), vectors.astype(np.float32), passage, ids, words, answers,
+        np.array([r[0] for r in rare], np.uint64), np.array([r[1:] for r in rare], np.int64).reshape(-1, 2),
+    )
 
 
 def common_in_order(a: list[int], b: list[int]) -> int:
@@ -124,9 +162,43 @@ def common_in_order(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
+def texts_with_rare_words(found: Tokens, index: PassageIndex) -> Iterator[tuple[int, int, int]]:
+    """Text, passage and place of the passage's rarest word, for texts that hold all of its rare ones."""
+    first, last = (np.searchsorted(index.rare, found.hashes, side) for side in ("left", "right"))
+    at = np.flatnonzero(last > first)
+    times = (last - first)[at]
+    place = np.repeat(at, times)
+    entry = np.repeat(first[at] - np.cumsum(times) + times, times) + np.arange(times.sum())
+    passage, rank = index.rare_of[entry].T
+    key = (np.searchsorted(found.bounds, place, "right") - 1) * len(index.ids) + passage
+    needed = np.bincount(index.rare_of[:, 0], minlength=len(index.ids))
+    keys, there = np.unique(np.unique(key * RAREST + rank) // RAREST, return_counts=True)
+    whole = keys[there == needed[keys % max(1, len(index.ids))]]
+    for i in np.flatnonzero((rank == 0) & np.isin(key, whole)).tolist():
+        yield int(key[i]) // len(index.ids), int(passage[i]), int(place[i])
+
+
 def find_in_slice(part: TextSlice, index: PassageIndex) -> dict[tuple[int, int], tuple[float, float]]:
     """For each text and passage that match: the best cosine, and the share of the passage's words in order."""
     found = tokens(part, LETTER_RUNS)
+    out: dict[tuple[int, int], tuple[float, float]] = {}
+    if not index.ids or not len(found.hashes):
+        return out
+
+    def read_closely(text: int, number: int, start: int, end: int, cosine: float) -> None:
+        key, words = (text, number), index.words[number]
+        if key in out and out[key][1] == 1:
+            out[key] = max(out[key], (cosine, 1.0))
+            return
+        low, high = max(found.bounds[text], start - len(words)), min(found.bounds[text + 1], end + len(words))
+        near = found.hashes[low:high].tolist()
+        there = set(near)
+        if sum(map(there.__contains__, words)) < LEAST_IN_ORDER * len(words):
+            return
+        share, answer = common_in_order(words, near) / len(words), index.answers[number]
+        if share >= LEAST_IN_ORDER and sum(map(there.__contains__, answer)) >= LEAST_ANSWER * len(answer):
+            out[key] = max(out.get(key, (0.0, 0.0)), (cosine, share), key=lambda x: x[::-1])
+
     bucket = np.append(_buckets(found.hashes), BUCKETS)  # the last stands for no word
     mass = np.append(0, np.cumsum(index.weight[bucket[:-1]] ** 2))
     # a window is two steps long, so each step is projected once for both windows it is in
@@ -140,32 +212,21 @@ def find_in_slice(part: TextSlice, index: PassageIndex) -> dict[tuple[int, int],
     text, start = step_text[windows], step_start[windows]
     end = np.minimum(start + WINDOW, found.bounds[text + 1])
     size = np.sqrt(mass[end] - mass[start])
-    out: dict[tuple[int, int], tuple[float, float]] = {}
-    for at, group in product(range(0, len(windows), 4096), index.groups):
+    for at in range(0, len(windows), 4096):
         some = np.arange(at, min(at + 4096, len(windows)))
         begin, stop = windows[some[0]], min(windows[some[-1]] + 2, len(step_text))
         inside = step_start[begin:stop] + np.arange(STRIDE)[:, None]
-        rows = group.row[bucket[np.where(inside < step_end[begin:stop], inside, -1)]]
-        sums = np.zeros((stop - begin + 1, group.basis.shape[1]), np.float32)
+        rows = index.row[bucket[np.where(inside < step_end[begin:stop], inside, -1)]]
+        sums = np.zeros((stop - begin + 1, index.basis.shape[1]), np.float32)
         for r in rows:
-            sums[:-1] += group.basis[r]
+            sums[:-1] += index.basis[r]
         one = windows[some] - begin
         vectors = sums[one] + sums[np.where(last[windows[some]], -1, one + 1)]
-        cosine = vectors @ group.vectors.T / size[some][:, None]
+        cosine = vectors @ index.vectors.T / size[some][:, None]
         for w, p in zip(*np.nonzero(cosine >= LEAST_COSINE), strict=True):
-            number = group.first + int(p)
-            key, words = (int(text[some[w]]), number), index.words[number]
-            if key in out and out[key][1] == 1:
-                continue
-            low = max(found.bounds[key[0]], start[some[w]] - len(words))
-            high = min(found.bounds[key[0] + 1], end[some[w]] + len(words))
-            near = found.hashes[low:high].tolist()
-            there = set(near)
-            if sum(map(there.__contains__, words)) < LEAST_IN_ORDER * len(words):
-                continue
-            share, answer = common_in_order(words, near) / len(words), index.answers[number]
-            if share >= LEAST_IN_ORDER and sum(map(there.__contains__, answer)) >= LEAST_ANSWER * len(answer):
-                out[key] = max(out.get(key, (0.0, 0.0)), (float(cosine[w, p]), share), key=lambda x: x[::-1])
+            read_closely(int(text[some[w]]), int(index.passage[p]), int(start[some[w]]), int(end[some[w]]), float(cosine[w, p]))
+    for text_number, passage, place in texts_with_rare_words(found, index):
+        read_closely(text_number, passage, place, place + 1, 0.0)
     return out
 
 
