@@ -29,7 +29,7 @@ from quern.sources.tables import read_table
 BUCKETS = 1 << 16
 #: Singular vectors of the benchmark, and passes over it that sharpen them.
 RANK, PASSES = 192, 3
-#: Words in a part of a passage. A window could never point the same way as all of a long one.
+#: Words in a part of a passage, about. A window could never point the same way as all of a long one.
 PART = 48
 #: A text with this many of a passage's rarest words, or all if there are fewer, is read closely.
 RAREST = 4
@@ -86,10 +86,11 @@ def word_weights(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
 def part_starts(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first word of each part, for texts of words ``bounds[i]:bounds[i + 1]``, and the text it is in."""
-    parts = -(-np.diff(bounds) // PART)
+    size = np.diff(bounds)
+    parts = np.where(size > 0, np.maximum(1, (size + PART // 2) // PART), 0)
     text = np.repeat(np.arange(len(parts)), parts)
     number = np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts)
-    return bounds[text] + number * PART, text
+    return bounds[text] + number * size[text] // parts[text], text
 
 
 def singular_vectors(passages: DataFrame, weight: np.ndarray, row: np.ndarray, size: int, rank: int) -> np.ndarray:
@@ -164,11 +165,13 @@ def common_in_order(a: list[int], b: list[int]) -> int:
 
 def texts_with_rare_words(found: Tokens, index: PassageIndex) -> Iterator[tuple[int, int, int]]:
     """Text, passage and place of the passage's rarest word, for texts that hold all of its rare ones."""
-    first, last = (np.searchsorted(index.rare, found.hashes, side) for side in ("left", "right"))
-    at = np.flatnonzero(last > first)
-    times = (last - first)[at]
+    maybe = np.zeros(BUCKETS, bool)
+    maybe[_buckets(index.rare)] = True
+    at = np.flatnonzero(maybe[_buckets(found.hashes)])
+    first, last = (np.searchsorted(index.rare, found.hashes[at], side) for side in ("left", "right"))
+    times = last - first
     place = np.repeat(at, times)
-    entry = np.repeat(first[at] - np.cumsum(times) + times, times) + np.arange(times.sum())
+    entry = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
     passage, rank = index.rare_of[entry].T
     key = (np.searchsorted(found.bounds, place, "right") - 1) * len(index.ids) + passage
     needed = np.bincount(index.rare_of[:, 0], minlength=len(index.ids))
