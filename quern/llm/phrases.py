@@ -28,6 +28,8 @@ _KINDS = byte_classes(blank=b" \t", break_=b".,;:!?\n\x0b\x0c\r")
 #: Text counted at once inside a task, and text for each bundle in which windows travel; a row for each window would
 #: take several times the space.
 _SLICE = 4_000_000
+#: Text hashed at once.
+_HASHED = 1_000_000
 #: Phrases of a language are ranked in this many groups first, then the best of each together.
 _GROUPS = 256
 
@@ -70,11 +72,9 @@ def bundle(table: pa.Table, keys: pa.Array, bundles: int) -> pa.RecordBatch:
     ``lines`` has a text for each of ``langs``, with a line for each phrase and its count.
     """
     table = table.combine_chunks()
-    _, places, chars = keys.buffers()
-    places = np.frombuffer(places, np.int32)[keys.offset : keys.offset + len(keys) + 1].astype(np.int64)
-    chars = np.frombuffer(chars, np.uint8) if chars else np.zeros(0, np.uint8)
-    chars, places = chars[places[0] : places[-1]], places - places[0]
-    number = (gram_hashes(chars, places[:-1], np.diff(places)) % np.uint64(bundles)).astype(np.int32)
+    # hashing takes some fifty bytes of memory for each of text, so it goes over the keys in parts
+    hashes = [gram_hashes(part.data, part.offsets[:-1], np.diff(part.offsets)) for part in text_slices(keys, _HASHED)]
+    number = (np.concatenate([np.zeros(0, np.uint64), *hashes]) % np.uint64(bundles)).astype(np.int32)
     langs = table["lang"].combine_chunks().dictionary_encode()
     lang = langs.indices.to_numpy()
     order = np.lexsort((lang, number))
