@@ -176,7 +176,7 @@ def count_phrases(docs: DataFrame, longest: int, least: int, text_col: str = "te
 
     windows = rows.mapInArrow(count, schema)
     for size in range(longest, 0, -1):
-        dealt = windows.repartition(1 + bundles // 4, "bundle").sortWithinPartitions("bundle")
+        dealt = windows.repartition(bundles, "bundle").sortWithinPartitions("bundle")
         windows = dealt.mapInArrow(partial(cut, size=size), schema)
     names = [f"w{i}" for i in range(longest)]
     line = F.split("line", "\t")
