@@ -13,6 +13,15 @@ from quern.sinks.fs import fresh_dir
 _SPARSE = 0
 
 
+def sparse_columns(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``size, indices, values`` in place of a dense array ``features``, if they have one."""
+    if "features" not in rows.columns:
+        return rows
+    places = F.transform("features", lambda _, i: i)
+    dense = rows.withColumns({"size": F.size("features"), "indices": places, "values": F.col("features")})
+    return dense.drop("features")
+
+
 def sparse_ml_vectors(df: DataFrame, width: int | None = None) -> DataFrame:
     """``df`` with a sparse vector ``features`` in place of ``size, indices, values``.
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.operators import evaluation as ev
+from quern.operators.calibration import margin_probabilities
+from quern.sinks.fs import fresh_dir
 from quern.sources.tables import read_table
 
 
@@ -46,6 +48,11 @@ def approx_roc_curve_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.approx_roc_curve(log, ["model"], "margin", max_bins=1000).select("model", "threshold", "fpr", "tpr")
 
 
+def margin_probability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of a positive label at each logged margin, per model that logs margins."""
+    return margin_probabilities(_log(spark, data_dir), fresh_dir(spark, "margin-curves"))
+
+
 def model_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """n, accuracy, mse, margin AUC and extra re-scored copies per model."""
     log = _log(spark, data_dir).select("model", "example_id", "label", "prediction", "margin")

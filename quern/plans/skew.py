@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.operators.skew import feature_distances
+from quern.operators.sparse import sparse_columns
 from quern.sources import labelled, libsvm, target, vector_literals
 from quern.sources.tables import read_lines_under
 
@@ -22,11 +23,8 @@ TRAINING = {
 
 
 def _side(rows: DataFrame, dataset: str, scored: bool) -> DataFrame:
-    columns: list[Column] = [F.col("size"), F.col("indices"), F.col("values")]
-    if "indices" not in rows.columns:
-        places = F.transform("features", lambda _, i: i)
-        columns = [F.size("features").alias("size"), places.alias("indices"), F.col("features").alias("values")]
-    return rows.select(F.lit(dataset).alias("dataset"), F.lit(scored).alias("scored"), *columns)
+    kind = [F.lit(dataset).alias("dataset"), F.lit(scored).alias("scored")]
+    return sparse_columns(rows).select(*kind, "size", "indices", "values")
 
 
 def scoring_skew_job(spark: SparkSession, data_dir: str) -> DataFrame:
