@@ -167,8 +167,6 @@ def count_phrases(docs: DataFrame, longest: int, least: int, text_col: str = "te
             for part in text_slices(batch["text"], _SLICE):
                 found = windows_of(part, batch["lang"].slice(part.first, len(part.offsets) - 1), longest)
                 yield bundle(found, found["phrase"].combine_chunks(), bundles)
-                del found
-                pa.default_memory_pool().release_unused()
 
     def cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
         for counts in whole_bundles(batches):
