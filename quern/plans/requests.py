@@ -100,8 +100,9 @@ def run_requests(
 ) -> DataFrame:
     """Run each request on its directory under ``files_root`` and report whether it is done or failed.
 
-    Training takes many short steps, so ``at_once`` requests share the cluster. Models are saved under ``models_root`` by job and directory. A request that cannot be
-    trained for another reason, such as too few examples to split, fails with that reason.
+    Training takes many short steps, so ``at_once`` requests share the cluster. Models are
+    saved under ``models_root`` by job and directory. A request that cannot be trained for
+    another reason, such as too few examples to split, fails with that reason.
     """
     unknown = {r.job for r in requests} - set(JOBS)
     if unknown:
