@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quern.functions.text import fail_unless
 from quern.functions.vectors import to_ml_vector
+from quern.operators.partitioning import settled
 from quern.operators.sparse import sparse_ml_vectors
 from quern.operators.tree_thresholds import fit_refined_tree
 
@@ -62,7 +63,10 @@ def train_forest_classifier(
     max_bins: int = 32,
     seed: int = 11,
 ):
-    """A random forest; one tree with all features uses no resampling, so it equals the single tree."""
+    """A random forest; one tree with all features uses no resampling, so it equals the single tree.
+
+    Each tree's sample depends on the rows and the seed, not on their partitions.
+    """
     est = RandomForestClassifier(
         numTrees=num_trees,
         featureSubsetStrategy=feature_subset_strategy,
@@ -72,7 +76,7 @@ def train_forest_classifier(
         seed=seed,
         bootstrap=num_trees > 1,
     )
-    return est.fit(with_class_labels(df, num_classes))
+    return est.fit(with_class_labels(settled(df), num_classes))
 
 
 def train_tree_regressor(df: DataFrame, max_depth: int = 5, max_bins: int = 32, seed: int = 11):
