@@ -22,6 +22,20 @@ def test_similar_items_without_common_users(spark):
     assert similar.similar_items(rows.limit(0)).count() == 0
 
 
+def test_similar_items_cost_follows_common_pairs(spark):
+    # two ratings a user: comparing all items over all users would take hours
+    user, n = F.col("id"), 60_000
+    rows = spark.range(600_000).select(
+        user.cast("int").alias("user_id"),
+        F.explode(F.array((user % n).cast("int"), ((user + 1) % n).cast("int"))).alias("item_id"),
+        F.lit(4.0).alias("rating"),
+    )
+    found = similar.similar_items(rows)
+    step = F.abs(F.col("item_id") - F.col("similar_item_id"))
+    right = step.isin(1, n - 1) & (F.round("similarity", 9) == 0.5) & (F.col("n_common") == 10)
+    assert found.agg(F.count("*"), F.count_if(right), F.count_distinct("item_id")).first() == (2 * n, 2 * n, n)
+
+
 def test_tree_nodes_hold_the_training_rows(spark, sf01):
     nodes = {r.node: r for r in models.tree_explain_job(spark, sf01).collect()}
     rows = models.fault_rows(spark, sf01)
