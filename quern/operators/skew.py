@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quern.operators.cumulative import sums_below
+from quern.sinks.fs import fresh_dir
 
 FEATURE = ["dataset", "feature"]
+#: Stands for a row's size among its entries, so that rows and values are counted in one pass.
+_SIZE = -1
 
 
 def feature_distances(rows: DataFrame) -> DataFrame:
@@ -21,17 +24,23 @@ def feature_distances(rows: DataFrame) -> DataFrame:
     """
     rows = rows.withColumn("side", F.when(F.col("scored"), "score").otherwise("train"))
     sides = ["train", "score"]
-    totals = rows.groupBy("dataset").agg(
-        *[F.count_if(F.col("side") == s).alias(f"{s}_rows") for s in sides], F.max("size").alias("width")
-    )
-    features = totals.filter("width > 0").withColumn("feature", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
     entries = F.filter(F.arrays_zip("indices", "values"), lambda e: e["values"] != 0)
-    # equal values of a feature are counted before they are shuffled
-    counts = (
-        rows.select("dataset", "side", F.explode(entries).alias("e"))
-        .groupBy("dataset", F.col("e.indices").alias("feature"), F.col("e.values").alias("value"))
+    entries = F.transform(entries, lambda e: F.struct(e["indices"].alias("feature"), e["values"].alias("value")))
+    size = F.struct(F.lit(_SIZE).alias("feature"), F.col("size").cast("double").alias("value"))
+    # equal values of a feature are counted before they are shuffled, and kept, as several steps need them
+    found = (
+        rows.select("dataset", "side", F.inline(F.concat(entries, F.array(size))))
+        .groupBy(*FEATURE, "value")
         .agg(*[F.count_if(F.col("side") == s).alias(s) for s in sides])
     )
+    path = fresh_dir(rows.sparkSession, "value-counts")
+    found.write.parquet(path)
+    found = rows.sparkSession.read.parquet(path)
+    counts = found.filter(F.col("feature") != _SIZE)
+    totals = found.filter(F.col("feature") == _SIZE).groupBy("dataset").agg(
+        *[F.sum(s).alias(f"{s}_rows") for s in sides], F.max("value").cast("int").alias("width")
+    )
+    features = totals.filter("width > 0").withColumn("feature", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
     sums = counts.groupBy(*FEATURE).agg(
         *[F.sum(s).alias(f"{s}_listed") for s in sides], *[F.sum(F.col(s) * F.col("value")).alias(f"{s}_sum") for s in sides]
     )

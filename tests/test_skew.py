@@ -43,3 +43,16 @@ def test_every_dataset_is_compared(spark, odd):
     assert {r.dataset for r in rows} == {"faults", "energy", "spam", "topics", "latency"}
     assert len({(r.dataset, r.feature) for r in rows}) == len(rows)
     assert all(0 <= r.ks <= 1 for r in rows)
+
+
+def test_rows_are_read_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = [("a", k % 3 == 0, 4, [k % 4], [float(k)]) for k in range(90)]
+    found = feature_distances(spark.createDataFrame(rows, SCHEMA).mapInArrow(count, SCHEMA)).collect()
+    assert len(found) == 4 and seen.value == len(rows)
