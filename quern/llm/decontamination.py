@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.llm.tables import summed
-from quern.llm.textbytes import LETTER_RUNS, TextSlice, Tokens, text_slices, tokens
+from quern.llm.textbytes import LETTER_RUNS, TextSlice, Tokens, short_batches, text_slices, tokens
 from quern.sources.tables import read_table
 
 #: Words are counted in this many buckets, by hash.
@@ -237,6 +237,7 @@ def passage_indexes(
     docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", answer_col: str | None = None
 ) -> Iterator[PassageIndex]:
     """Indexes that together hold the whole benchmark, each of bounded size, with word weights from all of ``docs``."""
+    short_batches(docs.sparkSession)
     answer = F.col(answer_col) if answer_col else F.lit(None)
     passages = benchmark.select(F.col(item_col).alias("id"), "text", answer.cast("string").alias("answer"))
     weight = word_weights(docs, text_col)

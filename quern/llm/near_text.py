@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.llm.components import connected_components
-from quern.llm.textbytes import TextSlice, WORDS, mix, sums_by_text, text_slices, tokens
+from quern.llm.textbytes import TextSlice, WORDS, mix, short_batches, sums_by_text, text_slices, tokens
 from quern.operators.joins import attach_small
 from quern.sinks.fs import ensure_checkpoint_dir
 from quern.sources.tables import read_table
@@ -217,6 +217,7 @@ def near_duplicates(
     group of copies makes about as many rows as it has members.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    short_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     described = rows.mapInArrow(_describe, f"id {kind}, size bigint, same binary, sketch binary").checkpoint()

@@ -18,13 +18,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quern.llm.textbytes import WORDS, TextSlice, text_slices, tokens
+from quern.llm.textbytes import WORDS, TextSlice, short_batches, text_slices, tokens
 from quern.sources.tables import read_table
 
 WINDOW = 4096
 END_OF_DOCUMENT = 2
 #: Tokens packed together; bounds a task's memory.
 BLOCK_TOKENS = 8_000_000
+#: Pieces handed on together, at most a window of tokens each.
+_PIECES = 500
 
 
 class Piece(NamedTuple):
@@ -159,7 +161,7 @@ class WordTokenizer:
     )
     _END = "\x01"
     _SLOTS = 1 << 21
-    _MOST_IDS = 1 << 24
+    _MOST_IDS = 3 << 20
 
     def __init__(self, path: str):
         import tiktoken
@@ -183,7 +185,7 @@ class WordTokenizer:
 
     def _forget(self) -> None:
         self.seen = np.zeros(self._SLOTS, np.uint64)
-        self.at = np.zeros((self._SLOTS, 2), np.int64)
+        self.at = np.zeros((self._SLOTS, 2), np.int32)
         self.pool, self.used = np.zeros(1 << 20, np.uint32), 0
 
     def _encode_new(self, part: TextSlice, starts: np.ndarray) -> np.ndarray:
@@ -223,7 +225,7 @@ class WordTokenizer:
         hashes, starts = found.hashes[word], found.starts[word]
         bounds = np.concatenate([[0], np.cumsum(np.where(plain, np.diff(found.bounds), 0))])
         slot = (hashes & np.uint64(self._SLOTS - 1)).astype(np.int64)
-        places = self.at[slot]
+        places = self.at[slot].astype(np.int64)
         new = np.flatnonzero(self.seen[slot] != hashes)
         if len(new):
             distinct, first, back = np.unique(hashes[new], return_index=True, return_inverse=True)
@@ -271,6 +273,7 @@ def pack_documents(
     of bounded size, so nothing is shuffled; a repeated row is packed again.
     ``tokenizer_path`` must be readable on every executor.
     """
+    short_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -283,25 +286,27 @@ def pack_documents(
         keys: list = []
         held = 0
 
-        def block() -> pa.RecordBatch:
+        def block() -> Iterator[pa.RecordBatch]:
             nonlocal first, held
-            pieces = pack_lengths([len(x) // 4 for x in ids], window)
-            made = pa.RecordBatch.from_pydict(
-                {
-                    "id": pa.array([keys[p.doc] for p in pieces], key_type),
-                    "start": pa.array([p.start for p in pieces], pa.int64()),
-                    "length": pa.array([p.length for p in pieces], pa.int64()),
-                    "ids": pa.array([ids[p.doc][4 * p.start : 4 * (p.start + p.length)] for p in pieces], pa.binary()),
-                    "doc_tokens": pa.array([len(ids[p.doc]) // 4 for p in pieces], pa.int64()),
-                    "sequence_id": pa.array([first + p.sequence for p in pieces], pa.int64()),
-                    "offset": pa.array([p.offset for p in pieces], pa.int64()),
-                }
-            )
-            first += pieces[-1].sequence + 1
+            packed = pack_lengths([len(x) // 4 for x in ids], window)
+            for at in range(0, len(packed), _PIECES):
+                pieces = packed[at : at + _PIECES]
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "id": pa.array([keys[p.doc] for p in pieces], key_type),
+                        "start": pa.array([p.start for p in pieces], pa.int64()),
+                        "length": pa.array([p.length for p in pieces], pa.int64()),
+                        "ids": pa.array([ids[p.doc][4 * p.start : 4 * (p.start + p.length)] for p in pieces], pa.binary()),
+                        "doc_tokens": pa.array([len(ids[p.doc]) // 4 for p in pieces], pa.int64()),
+                        "sequence_id": pa.array([first + p.sequence for p in pieces], pa.int64()),
+                        "offset": pa.array([p.offset for p in pieces], pa.int64()),
+                    }
+                )
+            first += packed[-1].sequence + 1
             ids.clear()
             keys.clear()
             held = 0
-            return made
+            pa.default_memory_pool().release_unused()
 
         for batch in batches:
             key_type = batch.schema.field("id").type
@@ -312,9 +317,9 @@ def pack_documents(
                 keys += names[part.first : part.first + len(encoded)]
                 held += sum(map(len, encoded)) // 4
                 if held >= BLOCK_TOKENS:
-                    yield block()
+                    yield from block()
         if ids:
-            yield block()
+            yield from block()
 
     return rows.mapInArrow(pack, schema).withColumnRenamed("id", id_col)
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quern.llm.textbytes import short_batches
 from quern.sources.tables import read_table
 
 #: Kinds found by shape and checksum alone, in reporting order.
@@ -163,6 +164,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     results; null and empty texts have no spans and stay as they are. Other
     columns are ignored.
     """
+    short_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, found array<struct<kind:string,start:bigint,end:bigint,score:double>>, masked string"
 
@@ -182,6 +184,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text", length_col: str | None = "n_chars") -> DataFrame:
     """The rows of ``docs`` with personal data in ``text_col`` masked and ``length_col`` (if there) brought up to date."""
+    short_batches(docs.sparkSession)
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quern.llm.labels import Adam, fit_temperature, fold, labelled_sample, sigmoid
 from quern.llm.tables import summed
-from quern.llm.textbytes import AS_WRITTEN, MIXED_RUNS, TextSlice, sums_by_text, text_slices, tokens
+from quern.llm.textbytes import AS_WRITTEN, MIXED_RUNS, TextSlice, short_batches, sums_by_text, text_slices, tokens
 from quern.sources.tables import read_table
 
 #: Words share this many vectors, by hash; fixes the size of the table at any corpus size.
@@ -130,6 +130,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LA
     The word vectors cover all texts; the network sees at most
     ``most_labelled`` labelled ones. Without any labels every text scores 0.5.
     """
+    short_batches(docs.sparkSession)
     vectors = word_vectors(docs)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
