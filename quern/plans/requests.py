@@ -1,8 +1,8 @@
 """Run a list of training requests on text files, with one outcome for each.
 
-Examples are checked before training, so a request on bad data fails early
-and with the line at fault. A failed request neither stops the others nor
-touches the model saved by an earlier one.
+Lines are parsed once. The examples are checked before training, so a request
+on bad data fails early and with the line at fault. A failed request neither
+stops the others nor touches the model saved by an earlier one.
 """
 
 from __future__ import annotations
@@ -57,10 +57,9 @@ JOBS = {
 }
 
 
-def find_fault(lines: DataFrame, request: TrainingRequest) -> str | None:
-    """What keeps ``lines`` from being trained on: the first bad line, or that there is no example."""
+def find_fault(rows: DataFrame, request: TrainingRequest) -> str | None:
+    """What keeps lines read by the job's ``classify`` from being trained on: the first bad one, or no example."""
     job = JOBS[request.job]
-    rows = job.classify(lines)
     if "status" in rows.columns:
         rows = rows.filter("status <> 'skipped'").withColumn("valid", F.col("status") == "valid")
         width: Column = F.col("_max_index")
@@ -85,13 +84,13 @@ def _outcome(spark: SparkSession, request: TrainingRequest, files_root: str, mod
     folder = fs.join(files_root, request.directory)
     if not fs.list_names(spark, folder):
         return ("failed", None, None, f"no examples in {request.directory}")
-    lines = read_text_lines(spark, folder)
-    fault = find_fault(lines, request)
+    rows = fs.written_once(job.classify(read_text_lines(spark, folder)), "examples")
+    fault = find_fault(rows, request)
     if fault:
         return ("failed", None, None, fault)
     options = {"label_offset": request.label_offset} if job.takes_offset else {}
     model_path = fs.join(models_root, request.job, request.directory)
-    result = job.train(spark, lines, None, model_path, None, **options).first()
+    result = job.train(spark, rows, None, model_path, None, **options).first()
     return ("done", result["metric"], result["value"], None)
 
 

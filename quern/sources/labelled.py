@@ -45,8 +45,11 @@ def labelled_line_rejects(lines: DataFrame, delimiter: str = ",") -> DataFrame:
 
 
 def require_labelled_lines(lines: DataFrame, delimiter: str = ",", label_offset: float = -1.0) -> DataFrame:
-    """Parsed label-last lines; the query fails, quoting the line, on a bad one."""
-    df = classify_labelled_lines(lines, delimiter, label_offset)
+    """Parsed label-last lines; the query fails, quoting the line, on a bad one.
+
+    Lines that ``classify_labelled_lines`` has read already are taken as they are.
+    """
+    df = lines if "valid" in lines.columns else classify_labelled_lines(lines, delimiter, label_offset)
     checked = fail_unless(df, F.col("valid"), F.concat(F.lit("malformed example line: "), F.col("value")))
     return checked.select("path", "line_no", "label", "features")
 

@@ -42,6 +42,18 @@ def test_line_numbers_do_not_depend_on_splits(spark, scratch_dir):
             spark.conf.set(k, v)
 
 
+def test_numbering_lines_does_not_shuffle_them(spark, scratch_dir):
+    _write(f"{scratch_dir}/some/a.log", "some line\n" * 50_000)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "50kb")  # less than the lines, more than their splits
+    try:
+        plan = read_text_lines(spark, f"{scratch_dir}/some")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_recommend_from_files_writes_sorted_report(spark, scratch_dir):
     # Made-up ratings: users 2 and 10 like different items; one malformed line.
     lines = []
