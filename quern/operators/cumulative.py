@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quern.operators.joins import attach_small
@@ -19,9 +19,15 @@ from quern.operators.joins import attach_small
 DEFAULT_BUCKETS = 256
 
 
-def bucket_index(score, cuts) -> F.Column:
-    """Number of cut points at or below the score: 0 .. len(cuts)."""
-    return F.size(F.filter(cuts, lambda c: c <= score))
+def bucket_index(score: Column, cuts: str, most: int) -> Column:
+    """Number of cut points at or below the score; null without cut points.
+
+    ``cuts`` names an array of at most ``most`` cut points in ascending order. It is
+    searched in halves, as comparing every score with every cut point would take most of the work.
+    """
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(most.bit_length()))])
+    found = F.aggregate(steps, F.lit(0), lambda n, step: n + F.when(F.get(cuts, n + step - 1) <= score, step).otherwise(0))
+    return F.when(F.col(cuts).isNotNull(), found)
 
 
 def sums_below(
@@ -39,10 +45,10 @@ def sums_below(
     group_cols = list(group_cols)
     fractions = [k / buckets for k in range(1, buckets)]
     cuts = rows.groupBy(*group_cols).agg(
-        F.percentile_approx(order_col, fractions, 10_000).alias("_cuts")
+        F.array_distinct(F.percentile_approx(order_col, fractions, 10_000)).alias("_cuts")
     )
     with_cuts = attach_small(rows, cuts, group_cols)
-    bucketed = with_cuts.withColumn("_bucket", bucket_index(F.col(order_col), F.array_distinct("_cuts"))).drop("_cuts")
+    bucketed = with_cuts.withColumn("_bucket", bucket_index(F.col(order_col), "_cuts", buckets - 1)).drop("_cuts")
 
     totals = bucketed.groupBy(*group_cols, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
     earlier = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -135,7 +135,7 @@ def binned_score_counts(
         .join(
             scored.filter(F.col(score).isNotNull())
             .groupBy(*group_cols)
-            .agg(F.percentile_approx(score, fractions, 10_000).alias("_cuts")),
+            .agg(F.array_distinct(F.percentile_approx(score, fractions, 10_000)).alias("_cuts")),
             group_cols,
         )
     )
@@ -143,7 +143,7 @@ def binned_score_counts(
     binned = with_stats.withColumn(
         "_bin",
         F.when(F.col("_distinct") <= max_bins, F.col(score).cast("double")).otherwise(
-            bucket_index(F.col(score), F.array_distinct("_cuts")).cast("double")
+            bucket_index(F.col(score), "_cuts", max_bins - 1).cast("double")
         ),
     )
     return binned.groupBy(*group_cols, "_bin").agg(

@@ -182,9 +182,9 @@ def model_calibration_bins(spark: SparkSession, data_dir: str, bins: int = 10) -
 
     log = _log(spark, data_dir).select("model", "label", "margin").filter(F.col("margin").isNotNull())
     fractions = [k / bins for k in range(1, bins)]
-    cuts = log.groupBy("model").agg(F.percentile_approx("margin", fractions, 10_000).alias("_cuts"))
+    cuts = log.groupBy("model").agg(F.array_distinct(F.percentile_approx("margin", fractions, 10_000)).alias("_cuts"))
     binned = attach_small(log, cuts, ["model"]).withColumn(
-        "bin", bucket_index(F.col("margin"), F.array_distinct("_cuts")).cast("int") + 1
+        "bin", bucket_index(F.col("margin"), "_cuts", bins - 1).cast("int") + 1
     )
     return binned.groupBy("model", "bin").agg(
         F.count(F.lit(1)).alias("n"),
