op3_embedding_near_dedup: spread from new vectors only

Symptom: op3_embedding_near_dedup took 1,469 CPU seconds per GB on 0.02 GB, 1,235 of them in Python, nearly all in the graph search.
Evidence: A profile of one label's search showed most of its time in passes over the whole table of queries and vectors, several for each step of a walk and each round of spreading.
Fix: A round of spreading now starts from the vectors that the last one saw for the first time, and a walk keeps its open vectors and best cosine up to date instead of working them out again.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 253 -> 224 s, shuffle 0.18 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 8406 -> 4208 s, shuffle 0.88 -> 0.88 GB, spill 8.17 -> 8.17 GB, read 0.26 -> 0.26 GB, longest task 986 -> 451 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 0.6 GB of input CPU 371 -> 260 s, shuffle 0.15 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -120,43 +120,45 @@ class CellGraph:
         """Pairs (position in queries, vector) with a cosine of at least ``least``, the query itself included."""
         x, n = self.x, len(self.x)
         near = np.full((len(queries), n), -np.inf)
-        opened = np.zeros((len(queries), n), bool)
+        ahead = near.copy()  # the same, without the vectors whose neighbours were looked at
+        best = np.full(len(queries), -np.inf)
 
-        def open_up(q: np.ndarray, v: np.ndarray) -> None:
+        def open_up(q: np.ndarray, v: np.ndarray) -> np.ndarray:
             """Look at the neighbours of vectors ``v`` on behalf of queries ``q``."""
-            opened[q, v] = True
+            ahead[q, v] = -np.inf
             count = self.first[v + 1] - self.first[v]
             at = np.repeat(self.first[v] - np.cumsum(count) + count, count) + np.arange(count.sum())
-            look(np.repeat(q, count), self.head[at])
+            return look(np.repeat(q, count), self.head[at])
 
-        def look(q: np.ndarray, v: np.ndarray) -> None:
+        def look(q: np.ndarray, v: np.ndarray) -> np.ndarray:
+            """Pairs (query times n plus vector) seen for the first time that are near enough to spread from."""
             new = near[q, v] == -np.inf
-            pairs = np.unique(q[new] * n + v[new])
+            pairs, close = np.unique(q[new] * n + v[new]), [np.zeros(0, np.int64)]
             for some in np.array_split(pairs, 1 + len(pairs) // 200_000):
                 a, b = np.divmod(some, n)
-                near[a, b] = np.einsum("ij,ij->i", x[queries[a]], x[b])
+                cosine = np.einsum("ij,ij->i", x[queries[a]], x[b])
+                near[a, b] = ahead[a, b] = cosine
+                np.maximum.at(best, a, cosine)
+                close.append(some[cosine >= least - MARGIN])
+            return np.concatenate(close)
 
         every = np.arange(len(queries))
         look(np.repeat(every, len(self.medoids)), np.tile(self.medoids, len(queries)))
-        best, waited = near.max(1), np.zeros(len(queries), int)
+        waited = np.zeros(len(queries), int)
         active = every[near[every, queries] == -np.inf]
         while len(active):
-            options = np.where(opened[active], -np.inf, near[active])
-            step = options.argmax(1)
-            stuck = options[np.arange(len(active)), step] == -np.inf
+            step, before = ahead[active].argmax(1), best[active]
+            stuck = ahead[active, step] == -np.inf
             open_up(active[~stuck], step[~stuck])
-            now = near[active].max(1)
-            waited[active] = np.where(now > best[active], 0, waited[active] + 1)
-            best[active] = now
+            waited[active] = np.where(best[active] > before, 0, waited[active] + 1)
             active = active[(near[active, queries[active]] == -np.inf) & (waited[active] < PATIENCE) & ~stuck]
         lost = np.flatnonzero(near[every, queries] == -np.inf)
         near[lost] = x[queries[lost]] @ x.T  # a search that missed its own vector is answered in full
-        opened[lost] = True
-        while True:
-            q, v = np.nonzero((near >= least - MARGIN) & ~opened)
-            if not len(q):
-                return np.nonzero(near >= least)
-            open_up(q, v)
+        ahead[lost] = -np.inf
+        spread = np.flatnonzero(ahead >= least - MARGIN)
+        while len(spread):
+            spread = open_up(*np.divmod(spread, n))
+        return np.nonzero(near >= least)
 
 
 def links_in_cell(x: np.ndarray, least: float, batch: int = 256) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -49,3 +49,14 @@ def test_links_of_odd_vectors(spark):
     assert {i: got[i] for i in (1, 2, 3)} == {1: (2, 1, True), 2: (2, 1, False), 3: (2, 1, False)}
     assert all(got[i] == (0, i, True) for i in range(4, 13))
     assert link_vectors(table.limit(0)).count() == 0
+
+
+def test_spreading_scans_only_new_vectors(monkeypatch):
+    rng = np.random.default_rng(5)
+    x = np.cumsum(rng.normal(size=(600, 8)) * 0.05, axis=0)  # a long chain takes many rounds to spread along
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    graph, scanned, find = near_vectors.CellGraph(x), [], np.nonzero
+    monkeypatch.setattr(np, "nonzero", lambda a: scanned.append(a.size) or find(a))
+    q, v = graph.within(np.arange(100), 0.93)
+    assert len(q) > 500 and (np.einsum("ij,ij->i", x[q], x[v]) >= 0.93 - 1e-12).all()
+    assert sum(scanned) < 3 * 100 * len(x)
