@@ -161,18 +161,21 @@ class CellGraph:
         return np.nonzero(near >= least)
 
 
-def links_in_cell(x: np.ndarray, least: float, batch: int = 256) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs (from, to) of different vectors within range, both ways round, some queries at a time.
+def links_in_cell(
+    x: np.ndarray, least: float, asking: np.ndarray | None = None, batch: int = 256
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs (from, to) of different vectors within range, from the positions ``asking`` (default: all), some at a time.
 
     Every fiftieth query is also compared with the whole cell; if the graph
     missed anything there, the whole cell is compared directly.
     """
     graph = CellGraph(x)
-    audit = np.arange(0, len(x), 50)
+    asking = np.arange(len(x)) if asking is None else asking
+    audit = asking[::50]
     found = graph.within(audit, least)
     exact = len(found[0]) != (x[audit] @ x.T >= least).sum()
-    for at in range(0, len(x), batch):
-        queries = np.arange(at, min(at + batch, len(x)))
+    for at in range(0, len(asking), batch):
+        queries = asking[at : at + batch]
         q, v = np.nonzero(x[queries] @ x.T >= least) if exact else graph.within(queries, least)
         other = queries[q] != v
         yield queries[q[other]], v[other]
@@ -217,7 +220,7 @@ def _search(least: float):
         """Links a cell's vectors have here, weighted by copies, and the smallest id each reaches."""
         rows = rows.sort_by("id")
         x, ids, copies = _vectors(rows["unit"]), rows["id"].to_numpy(), rows["copies"].to_numpy()
-        cell, i, j = (rows[c][0].as_py() for c in ("cell", "i", "j"))
+        cell, asks, asked, blocks = (rows[c][0].as_py() for c in ("cell", "asks", "asked", "blocks"))
         cells = rows["cells"].to_pylist()
         earlier = np.zeros((len(ids), cell), bool)
         for own, row in zip(cells, earlier, strict=True):
@@ -225,10 +228,13 @@ def _search(least: float):
         earlier = np.packbits(earlier, axis=1)
         block = rows["block"].to_numpy()
         links, parent = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        for a, b in links_in_cell(x, least):
-            # a pair that shares several cells or blocks counts in the first of them only
-            here = ~(earlier[a] & earlier[b]).any(1) & ((i == j) | (block[a] != block[b]))
+        for a, b in links_in_cell(x, least, np.flatnonzero(block == asks)):
+            # a pair that shares several cells counts in the first of them only, and one within a block where it asks the next
+            first, across = ~(earlier[a] & earlier[b]).any(1), block[a] != block[b]
+            here = first & (across | (asked == (asks + 1) % blocks))
             links += np.bincount(a[here], copies[b[here]], len(ids)).astype(np.int64)
+            back = first & across  # the other block doesn't ask here
+            links += np.bincount(b[back], copies[a[back]], len(ids)).astype(np.int64)
             parent = smallest_reachable(ids, parent, a, b)
         return pa.table({"id": ids, "links": links, "low": ids[parent]})
 
@@ -294,14 +300,18 @@ def link_vectors(
     )
     blocks = dealt.groupBy("label", "cell").agg(F.ceil(F.count("*") * 2 / BLOCK).alias("blocks"))
     blocks = blocks.withColumn("blocks", F.when(F.col("blocks") <= 2, 1).otherwise(F.col("blocks")))
+    # each block asks the following half of the others, so any two of them meet once
+    after = F.pmod(F.col("with") - F.col("block"), "blocks") * 2
+    own_turn = (after < F.col("blocks")) | ((after == F.col("blocks")) & (F.col("block") < F.col("with")))
     tasks = (
         dealt.join(blocks, ["label", "cell"])
         .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
         .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .withColumn("i", F.least("block", "with"))
-        .withColumn("j", F.greatest("block", "with"))
+        .filter((F.col("with") != F.col("block")) | (F.col("blocks") == 1))
+        .withColumn("asks", F.when(own_turn, F.col("block")).otherwise(F.col("with")))
+        .withColumn("asked", F.when(own_turn, F.col("with")).otherwise(F.col("block")))
     )
-    found = tasks.groupBy("label", "cell", "i", "j").applyInArrow(_search(least), "id bigint, links bigint, low bigint")
+    found = tasks.groupBy("label", "cell", "asks", "asked").applyInArrow(_search(least), "id bigint, links bigint, low bigint")
     found = found.checkpoint()
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("low").alias("b")), "a", "b")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))

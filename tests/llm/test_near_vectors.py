@@ -60,3 +60,27 @@ def test_spreading_scans_only_new_vectors(monkeypatch):
     q, v = graph.within(np.arange(100), 0.93)
     assert len(q) > 500 and (np.einsum("ij,ij->i", x[q], x[v]) >= 0.93 - 1e-12).all()
     assert sum(scanned) < 3 * 100 * len(x)
+
+
+def test_blocks_of_a_large_cell_find_each_link_once(spark, monkeypatch):
+    search = near_vectors._search
+    rng = np.random.default_rng(4)
+    x = np.repeat(rng.normal(size=(80, 16)), 6, axis=0) + 0.1 * rng.normal(size=(480, 16))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    near = x @ x.T >= 0.93
+    for block, blocks in ((320, 3), (240, 4), (192, 5)):
+        monkeypatch.setattr(near_vectors, "BLOCK", block)
+        seen = spark.sparkContext.accumulator(0)
+
+        def counted(least, seen=seen):
+            def run(rows):
+                seen.add(rows.num_rows)
+                return search(least)(rows)
+
+            return run
+
+        monkeypatch.setattr(near_vectors, "_search", counted)
+        got = {r["vec_id"]: r["n_links"] for r in near_vectors.link_vectors(table).collect()}
+        assert [got[i] for i in range(480)] == (near.sum(1) - 1).tolist()
+        assert seen.value == 480 * (blocks - 1)
